@@ -25,6 +25,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 DEFAULT_GAP_SECONDS = 900
 DEFAULT_BUCKET_SECONDS = 86_400
@@ -40,17 +41,28 @@ def _keys(keys: str | Sequence[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
-def _join_on(left: DataFrame, right: DataFrame, cols: list[str], null_safe: bool) -> DataFrame:
-    """Join on equal ``cols``; null-safe equality when keys may be null."""
+def _with_join_keys(df: DataFrame, keys: list[str], null_safe: bool) -> tuple[DataFrame, list[str]]:
+    """Columns to partition and join on; nullable keys become (is-null, value-or-default) pairs.
+
+    A null key value is a group of its own.  Plain equality would drop it in
+    a join, and a null-safe join condition would make Spark repartition both
+    sides; a pair of never-null columns keeps an ordinary equi-join on the
+    same columns the windows are partitioned by.
+    """
     if not null_safe:
-        return left.join(right, on=cols, how="inner")
-    renamed = right.select(*[F.col(c).alias(f"_r_{c}") for c in cols],
-                           *[c for c in right.columns if c not in cols])
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(renamed[f"_r_{c}"])
-        cond = term if cond is None else cond & term
-    return left.join(renamed, on=cond, how="inner").drop(*[f"_r_{c}" for c in cols])
+        return df, keys
+    out, cols = df, []
+    for i, k in enumerate(keys):
+        dtype = df.schema[k].dataType
+        default = F.lit("") if isinstance(dtype, StringType) else F.lit(0).cast(dtype)
+        out = (out.withColumn(f"_nk{i}", F.col(k).isNull())
+                  .withColumn(f"_vk{i}", F.coalesce(F.col(k), default)))
+        cols += [f"_nk{i}", f"_vk{i}"]
+    return out, cols
+
+
+def _drop_join_keys(df: DataFrame) -> DataFrame:
+    return df.drop(*[c for c in df.columns if c.startswith("_nk") or c.startswith("_vk")])
 
 
 def second_counts(hits: DataFrame, keys: str | Sequence[str], epoch: str = EPOCH,
@@ -83,9 +95,9 @@ def label_seconds(
         raise ValueError("gap must be a positive number of seconds")
     if bucket_seconds <= 0:
         raise ValueError("bucket_seconds must be positive")
-    ks = _keys(keys)
+    s, ks = _with_join_keys(seconds, _keys(keys), null_safe_keys)
     e = F.col(epoch)
-    s = seconds.withColumn(_B, F.floor(e / F.lit(bucket_seconds)))
+    s = s.withColumn(_B, F.floor(e / F.lit(bucket_seconds)))
 
     in_bucket = Window.partitionBy(*ks, _B).orderBy(epoch)
     prev_local = F.lag(epoch).over(in_bucket)
@@ -124,7 +136,7 @@ def label_seconds(
     ).select(*ks, _B, "_sl_prev_last", "_sl_cont", "_sl_offset",
              *[f"_sl_prev_last_{c}" for c in carry])
 
-    out = _join_on(s, summary, ks + [_B], null_safe_keys)
+    out = s.join(summary, on=ks + [_B], how="inner")
     first_in_bucket = F.col("_sl_prev").isNull()
     out = out.withColumn(PREV_EPOCH, F.coalesce(F.col("_sl_prev"), F.col("_sl_prev_last")))
     out = out.withColumn(
@@ -137,14 +149,18 @@ def label_seconds(
             F.when(first_in_bucket, F.col(f"_sl_prev_last_{c}")).otherwise(F.col(f"_sl_prev_{c}")),
         )
     internal = [c for c in out.columns if c.startswith("_sl_")]
-    return out.drop(*internal)
+    return _drop_join_keys(out.drop(*internal))
 
 
 def label_hits(hits: DataFrame, labels: DataFrame, keys: str | Sequence[str],
                epoch: str = EPOCH, null_safe_keys: bool = False) -> DataFrame:
     """Attach ``user_session_id`` from labelled seconds to every hit, by (keys, second)."""
     ks = _keys(keys)
-    return _join_on(hits, labels.select(*ks, epoch, SESSION_ID), ks + [epoch], null_safe_keys)
+    left, jk = _with_join_keys(hits, ks, null_safe_keys)
+    right, _ = _with_join_keys(labels.select(*ks, epoch, SESSION_ID), ks, null_safe_keys)
+    if null_safe_keys:
+        right = right.drop(*ks)
+    return _drop_join_keys(left.join(right, on=jk + [epoch], how="inner"))
 
 
 def sessionize(
@@ -185,19 +201,19 @@ def hit_sequence(
     between seconds come from :func:`label_seconds`.
     """
     ks = _keys(keys)
-    in_second = Window.partitionBy(*ks, epoch).orderBy(*order)
-    h = hits.withColumn("_hs_rn", F.row_number().over(in_second))
+    h, jk = _with_join_keys(hits, ks, null_safe_keys)
+    in_second = Window.partitionBy(*jk, epoch).orderBy(*order)
+    h = h.withColumn("_hs_rn", F.row_number().over(in_second))
     extra = []
     carry = []
     if previous_of is not None:
         h = h.withColumn("_hs_prev", F.lag(previous_of).over(in_second))
         extra = [F.max_by(previous_of, F.struct(*order)).alias("_hs_last")]
         carry = ["_hs_last"]
-    seconds = second_counts(h, ks, epoch, *extra)
-    labels = label_seconds(seconds, ks, gap, bucket_seconds, epoch, carry=carry,
-                           null_safe_keys=null_safe_keys)
-    wanted = [*ks, epoch, SESSION_ID, PREV_EPOCH] + (["prev__hs_last"] if carry else [])
-    out = _join_on(h, labels.select(*wanted), ks + [epoch], null_safe_keys)
+    seconds = second_counts(h, jk, epoch, *extra)
+    labels = label_seconds(seconds, jk, gap, bucket_seconds, epoch, carry=carry)
+    wanted = [*jk, epoch, SESSION_ID, PREV_EPOCH] + (["prev__hs_last"] if carry else [])
+    out = h.join(labels.select(*wanted), on=jk + [epoch], how="inner")
     first = F.col("_hs_rn") == 1
     prev_e = F.when(first, F.col(PREV_EPOCH)).otherwise(F.col(epoch))
     out = out.withColumn(PREV_EPOCH, prev_e)
@@ -211,4 +227,4 @@ def hit_sequence(
             f"previous_{previous_of}",
             F.when(first, F.col("prev__hs_last")).otherwise(F.col("_hs_prev")),
         ).drop("prev__hs_last", "_hs_prev")
-    return out.drop("_hs_rn")
+    return _drop_join_keys(out.drop("_hs_rn"))

@@ -20,7 +20,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from sessionlab.operators.metrics import client_means, client_totals, overall_mean, session_table
 from sessionlab.operators.ranking import DEFAULT_K, first_n, top_k
@@ -54,6 +54,7 @@ class SessionReport:
     distinct: str = "exact"
     null_safe_keys: bool = False
     folder: str | None = None
+    extra: Sequence[Column] = ()
     _sessions: DataFrame | None = field(default=None, init=False, repr=False)
 
     @property
@@ -62,10 +63,12 @@ class SessionReport:
 
     def build(self) -> DataFrame:
         """The session table as a plan, not yet stored."""
-        return session_table(
+        table = session_table(
             self.hits, list(self.keys), self.gap, self.bucket_seconds, url="url",
-            distinct=self.distinct, null_safe_keys=self.null_safe_keys,
-        ).select(*self.session_keys, *SESSION_COLUMNS)
+            distinct=self.distinct, extra=self.extra, null_safe_keys=self.null_safe_keys,
+        )
+        more = [c for c in table.columns if c not in {*self.session_keys, *SESSION_COLUMNS}]
+        return table.select(*self.session_keys, *SESSION_COLUMNS, *more)
 
     def run(self) -> DataFrame:
         """Compute, store and return the session table."""
