@@ -5,7 +5,15 @@ code generation with no Python in the data path.
 """
 
 from sessionlab.functions.agents import AGENT_FAMILIES, ua_family
-from sessionlab.functions.grammar import LOG_FIELDS, LOG_LINE_PATTERN, is_well_formed, split_fields
+from sessionlab.functions.grammar import (
+    LOG_FIELDS,
+    LOG_LINE_PATTERN,
+    field_from_parts,
+    is_well_formed,
+    split_parts,
+    token,
+    with_fields,
+)
 from sessionlab.functions.numbers import to_double, to_int, to_long
 from sessionlab.functions.times import (
     ISO_INSTANT_FORMAT,
@@ -36,7 +44,10 @@ __all__ = [
     "parse_instant",
     "request_target",
     "request_url",
-    "split_fields",
+    "split_parts",
+    "token",
+    "with_fields",
+    "field_from_parts",
     "to_double",
     "to_int",
     "to_long",

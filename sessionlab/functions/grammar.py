@@ -9,7 +9,7 @@ empty or contain spaces, and hold no double quote.  That yields 17 fields.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The 17 field names of a split line, in line order.
@@ -54,27 +54,62 @@ def is_well_formed(value: Column | str) -> Column:
     return F.col(value).rlike(LOG_LINE_PATTERN) if isinstance(value, str) else value.rlike(LOG_LINE_PATTERN)
 
 
-def split_fields(value: Column | str) -> list[Column]:
-    """The 17 text fields of a well-formed line, as columns named after LOG_FIELDS.
+def split_parts(value: Column | str) -> Column:
+    """The 17 groups of a well-formed line as an array, from one regular-expression pass.
 
-    One regular-expression replacement rewrites the line into its groups joined
-    by newlines and a split cuts them apart, which is several times cheaper
-    than one extraction per field.  A value that itself holds newlines would
-    split into the wrong number of parts; for such a value each field falls
-    back to its own extraction, so the result is exact for any input.
+    One replacement rewrites the line into its groups joined by newlines and
+    a split cuts them apart, which is several times cheaper than one
+    extraction per field.
     """
     v = F.col(value) if isinstance(value, str) else value
-    parts = F.split(F.regexp_replace(v, LOG_LINE_PATTERN, _JOINED), _SEPARATOR)
-    exact = F.size(parts) == len(LOG_FIELDS)
-    return [
-        F.when(exact, F.get(parts, i))
-        .otherwise(F.regexp_extract(v, LOG_LINE_PATTERN, i + 1))
-        .alias(name)
-        for i, name in enumerate(LOG_FIELDS)
-    ]
+    return F.split(F.regexp_replace(v, LOG_LINE_PATTERN, _JOINED), _SEPARATOR)
+
+
+def field_from_parts(parts: Column | str, value: Column | str, index: int) -> Column:
+    """Field ``index`` (0-based) from :func:`split_parts` output.
+
+    A value that itself holds newlines splits into the wrong number of parts;
+    for such a value the field falls back to its own extraction, so the
+    result is exact for any input.
+    """
+    p = F.col(parts) if isinstance(parts, str) else parts
+    v = F.col(value) if isinstance(value, str) else value
+    return (F.when(F.size(p) == len(LOG_FIELDS), F.get(p, index))
+            .otherwise(F.regexp_extract(v, LOG_LINE_PATTERN, index + 1)))
+
+
+def with_fields(df: DataFrame, fields=LOG_FIELDS, value: str = "value", keep=()) -> DataFrame:
+    """``keep`` columns followed by the requested text ``fields`` of well-formed lines.
+
+    The split array is computed in its own projection so that Spark
+    evaluates the regular expression once per line, not once per field.
+    """
+    staged = df.select(*keep, F.col(value).alias("_line"), split_parts(value).alias("_parts"))
+    index = {name: i for i, name in enumerate(LOG_FIELDS)}
+    return staged.select(*keep, *[field_from_parts("_parts", "_line", index[f]).alias(f) for f in fields])
+
+
+def line_fields(df: DataFrame, fields=LOG_FIELDS, value: str = "value", keep=(),
+                flag: str = "well_formed") -> DataFrame:
+    """Every line as ``keep`` columns, a ``flag`` column and the requested text ``fields``.
+
+    The grammar test and the split share one regular-expression pass: the
+    replacement that joins the groups changes every matching line (spaces
+    between tokens become newlines) and leaves any other line as it is.  The
+    fields of a line that is not well formed are meaningless; filter on
+    ``flag`` after any aggregation, since a filter placed directly on this
+    output would be pushed below the projection and repeat the expression.
+    """
+    joined = df.select(*keep, F.col(value).alias("_line"),
+                       F.regexp_replace(F.col(value), LOG_LINE_PATTERN, _JOINED).alias("_joined"))
+    staged = joined.select(*keep, "_line", (F.col("_joined") != F.col("_line")).alias(flag),
+                           F.split("_joined", _SEPARATOR).alias("_parts"))
+    index = {name: i for i, name in enumerate(LOG_FIELDS)}
+    return staged.select(*keep, flag,
+                         *[field_from_parts("_parts", "_line", index[f]).alias(f) for f in fields])
 
 
 def token(value: Column | str, index: int) -> Column:
-    """One field of a well-formed line by its LOG_FIELDS position (0-based)."""
+    """One field of a well-formed line by its LOG_FIELDS position (0-based); '' when not well formed."""
     v = F.col(value) if isinstance(value, str) else value
     return F.regexp_extract(v, LOG_LINE_PATTERN, index + 1)

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sessionlab.functions.grammar import LOG_FIELDS, is_well_formed, split_fields
+from sessionlab.functions.grammar import LOG_FIELDS, is_well_formed, line_fields, token, with_fields
 from sessionlab.functions.numbers import to_double, to_int, to_long
 from sessionlab.functions.times import epoch_seconds, parse_instant
 from sessionlab.functions.urls import request_url
@@ -41,16 +41,16 @@ def valid_lines(lines: DataFrame, value: str = "value") -> DataFrame:
 def split_lines(lines: DataFrame, fields: Sequence[str] = LOG_FIELDS, value: str = "value",
                 keep: Sequence[str] = ()) -> DataFrame:
     """Well-formed lines as ``keep`` columns followed by the requested text ``fields``."""
-    parts = dict(zip(LOG_FIELDS, split_fields(value)))
-    return lines.select(*keep, *[parts[f] for f in fields])
+    if list(fields) == ["time"]:
+        return lines.select(*keep, token(value, 0).alias("time"))
+    return with_fields(lines, fields, value, keep)
 
 
 def with_reason(lines: DataFrame, value: str = "value") -> DataFrame:
     """Add ``reason``: null for an accepted line, 'grammar' or 'time' for a rejected one."""
-    parts = dict(zip(LOG_FIELDS, split_fields(value)))
     ok = is_well_formed(value)
     reason = (F.when(~F.coalesce(ok, F.lit(False)), F.lit(REASON_GRAMMAR))
-              .when(parse_instant(parts["time"]).isNull(), F.lit(REASON_TIME)))
+              .when(parse_instant(token(value, 0)).isNull(), F.lit(REASON_TIME)))
     return lines.withColumn("reason", reason)
 
 
@@ -59,15 +59,19 @@ def rejected_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     return with_reason(lines, value).where(F.col("reason").isNotNull())
 
 
-def earliest_copy(df: DataFrame, ids: Sequence[str] = LINE_ID, delivered: str = DELIVERED) -> DataFrame:
+def earliest_copy(df: DataFrame, ids: Sequence[str] = LINE_ID, delivered: str = DELIVERED,
+                  prefer: str | None = None) -> DataFrame:
     """One row per ``ids``: the one with the earliest ``delivered``, other columns unchanged.
 
+    With ``prefer`` (a boolean column), copies where it is true win over the
+    others, so the result is the earliest preferred copy when there is one.
     ``min_by`` is a partial aggregate, so copies are combined map-side before
     the shuffle even when one group of copies is very large.
     """
     others = [c for c in df.columns if c not in ids and c != delivered]
     packed = F.struct(*[F.col(c) for c in [delivered, *others]])
-    picked = df.groupBy(*ids).agg(F.min_by(packed, F.col(delivered)).alias("_row"))
+    order = F.col(delivered) if prefer is None else F.struct(~F.col(prefer), F.col(delivered))
+    picked = df.groupBy(*ids).agg(F.min_by(packed, order).alias("_row"))
     return picked.select(*[F.col(c) for c in ids], *[F.col(f"_row.{c}").alias(c) for c in [delivered, *others]])
 
 
@@ -83,10 +87,7 @@ def log_hits(lines: DataFrame, fields: Sequence[str] = ("client_ip", "request"),
     fields travel through the de-duplication shuffle.
     """
     wanted = [f for f in fields if f != "time"]
-    split = split_lines(valid_lines(lines, value), ["time", *wanted], value,
-                        keep=[*LINE_ID, DELIVERED])
-    timed = split.withColumn("event_time", parse_instant("time")).where(F.col("event_time").isNotNull())
-    hits = earliest_copy(timed)
+    hits = _accepted_copies(lines, ["time", *wanted], value)
     hits = hits.withColumn("epoch_ts", epoch_seconds("event_time"))
     if with_url and "request" in wanted:
         hits = hits.withColumn("url", request_url("request"))
@@ -95,9 +96,21 @@ def log_hits(lines: DataFrame, fields: Sequence[str] = ("client_ip", "request"),
 
 def ingest_records(lines: DataFrame, value: str = "value") -> DataFrame:
     """Accepted lines as the 17 text fields plus event_time, earliest delivery of each line."""
-    split = split_lines(valid_lines(lines, value), LOG_FIELDS, value, keep=[*LINE_ID, DELIVERED])
-    timed = split.withColumn("event_time", parse_instant("time")).where(F.col("event_time").isNotNull())
-    return earliest_copy(timed).select(*LINE_ID, DELIVERED, *LOG_FIELDS, "event_time")
+    return _accepted_copies(lines, LOG_FIELDS, value).select(*LINE_ID, DELIVERED, *LOG_FIELDS, "event_time")
+
+
+def _accepted_copies(lines: DataFrame, fields: Sequence[str], value: str) -> DataFrame:
+    """Accepted lines (grammar and time), the earliest accepted copy of each line id.
+
+    The acceptance test, the split and the instant come from one projection;
+    copies are resolved first (accepted ones preferred) and the rejected rows
+    are dropped after that aggregate, so the regular expression runs once.
+    """
+    parsed = line_fields(lines, fields, value, keep=[*LINE_ID, DELIVERED])
+    parsed = parsed.withColumn("event_time", F.when(F.col("well_formed"), parse_instant("time")))
+    parsed = parsed.withColumn("_accepted", F.col("event_time").isNotNull()).drop("well_formed")
+    picked = earliest_copy(parsed, prefer="_accepted")
+    return picked.where(F.col("_accepted")).drop("_accepted")
 
 
 def typed_fields() -> list[Column]:

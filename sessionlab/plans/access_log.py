@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionlab.functions.agents import ua_family
-from sessionlab.functions.grammar import LOG_FIELDS, is_well_formed, split_fields
+from sessionlab.functions.grammar import LOG_FIELDS, is_well_formed, token
 from sessionlab.functions.times import parse_instant, utc_date, utc_date_of_seconds
 from sessionlab.operators.ingest import (
     DELIVERED,
@@ -167,7 +167,7 @@ def redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
 def log_file_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per delivered file: lines, accepted, rejected, event-time range, deliveries."""
     lines = log_lines(spark, folder)
-    time_text = dict(zip(LOG_FIELDS, split_fields("value")))["time"]
+    time_text = token("value", 0)
     per_line = lines.select(
         "log_file", "line_no", DELIVERED,
         F.when(is_well_formed("value"), parse_instant(time_text)).alias("_t"),
