@@ -274,3 +274,6 @@ SELECT client_ip, user_session_id, beg_time, end_time, ses_len, hits FROM sessio
 
 SESSION_REPORT_SQL = _with(SESSIONS_CTE, """
 SELECT client_ip, user_session_id, beg_time, end_time, ses_len, hits, distinct_urls FROM sessions""")
+
+CLIENT_TOTALS_SQL = _with(SESSIONS_CTE, """
+SELECT client_ip, sum(ses_len)::BIGINT AS total_ses_len, count(*) AS sessions FROM sessions GROUP BY client_ip""")

@@ -62,3 +62,6 @@ JOIN (SELECT visitor_id, count(*) AS sessions, sum(CASE WHEN ip_count > 1 THEN 1
              AS split_sessions
       FROM sessions GROUP BY visitor_id) s USING (visitor_id)
 WHERE ips > 1"""
+
+VISITOR_SESSIONS_SQL = "WITH" + _VISITOR_HITS + _sessions("visitor_id") + """
+SELECT visitor_id, user_session_id, beg_time, end_time, ses_len, hits FROM sessions"""

@@ -1,0 +1,257 @@
+"""Streaming sessionization with event-time state.
+
+Hits arrive in micro-batches.  Each key (client address, visitor id, ...)
+keeps in Spark's state store only its *live* sessions: those that a hit not
+older than the watermark could still extend or join.  A session is an
+interval of whole seconds with its hit count and, when asked, its set of
+distinct URLs.  New hits of a key are cut into sessions among themselves and
+then merged with the live ones; since adding a hit never widens a gap, two
+intervals belong together exactly when they overlap or are less than ``gap``
+seconds apart.  A session is final once the watermark is ``gap`` seconds past
+its end; it then leaves the state.
+
+Every change is emitted: for a key with new hits, all its live sessions from
+the first one that changed.  The sink appends these rows to a changelog,
+written per micro-batch so that a replayed batch overwrites its own rows, and
+:func:`current_sessions` reads the changelog back as the current table (a
+later emission of a key replaces that key's rows from its first emitted
+start onwards, which also removes sessions absorbed by a merge).  Session
+numbers are given when reading, so state can be dropped entirely.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Sequence
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import (
+    ArrayType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
+
+from sessionlab.operators.sessions import DEFAULT_GAP_SECONDS, EPOCH, SESSION_ID
+
+# The state function runs in Python workers; sending this module's functions by
+# value lets executors run them without the package being installed there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+LIVE_STATE = StructType([
+    StructField("finished", LongType()),
+    StructField("finished_len", LongType()),
+    StructField("beg", ArrayType(LongType())),
+    StructField("end", ArrayType(LongType())),
+    StructField("hits", ArrayType(LongType())),
+    StructField("urls", ArrayType(ArrayType(StringType()))),
+])
+
+
+def _cut(points: pd.DataFrame, gap: int, with_urls: bool) -> list[list]:
+    """Sessions of a batch of (epoch_ts, url) points of one key: [beg, end, hits, urls]."""
+    points = points.sort_values(EPOCH, kind="stable")
+    es = points[EPOCH].to_numpy()
+    urls = points["url"].tolist() if with_urls else None
+    out: list[list] = []
+    for i, e in enumerate(es):
+        e = int(e)
+        if out and e - out[-1][1] < gap:
+            cur = out[-1]
+            cur[1] = max(cur[1], e)
+            cur[2] += 1
+        else:
+            out.append([e, e, 1, set()])
+        if with_urls and urls[i] is not None:
+            out[-1][3].add(urls[i])
+    return out
+
+
+def _merge(intervals: list[list], gap: int) -> list[list]:
+    """Merge sessions that overlap or are less than ``gap`` seconds apart."""
+    merged: list[list] = []
+    for s in sorted(intervals, key=lambda x: (x[0], x[1])):
+        if merged and s[0] - merged[-1][1] < gap:
+            cur = merged[-1]
+            cur[1] = max(cur[1], s[1])
+            cur[2] += s[2]
+            cur[3] |= s[3]
+        else:
+            merged.append([s[0], s[1], s[2], set(s[3])])
+    return merged
+
+
+def live_session_function(key_names: Sequence[str], gap: int, with_urls: bool, totals: bool):
+    """The per-key state function for ``applyInPandasWithState``.
+
+    Emits session rows (keys, beg_time, end_time, ses_len, hits[, distinct_urls])
+    or, with ``totals``, one row per changed key (keys, total_ses_len, sessions).
+    """
+    key_names = list(key_names)
+
+    def update(key, batches, state):
+        if state.exists:
+            finished, finished_len, begs, ends, hits, urls = state.get
+            live = [[b, e, h, set(u or [])] for b, e, h, u in zip(begs, ends, hits, urls)]
+        else:
+            finished, finished_len, live = 0, 0, []
+        changed_from = None
+        if not state.hasTimedOut:
+            frames = list(batches)
+            new = pd.concat(frames, ignore_index=True) if frames else pd.DataFrame()
+            if len(new):
+                before = [(x[0], x[1], x[2], frozenset(x[3])) for x in live]
+                live = _merge(live + _cut(new, gap, with_urls), gap)
+                after = [(x[0], x[1], x[2], frozenset(x[3])) for x in live]
+                first = 0
+                while first < min(len(before), len(after)) and before[first] == after[first]:
+                    first += 1
+                if before != after:
+                    changed_from = first
+        watermark = state.getCurrentWatermarkMs()
+
+        def final(x) -> bool:
+            return watermark > 0 and (x[1] + gap) * 1000 <= watermark
+
+        done = [x for x in live if final(x)]
+        keep = [x for x in live if not final(x)]
+        out = None
+        if changed_from is not None and totals:
+            total = finished_len + sum(x[1] - x[0] for x in live)
+            out = pd.DataFrame([[*key, total, finished + len(live)]],
+                               columns=[*key_names, "total_ses_len", "sessions"])
+        elif changed_from is not None:
+            data = [[*key, x[0], x[1], x[1] - x[0], x[2]] + ([len(x[3])] if with_urls else [])
+                    for x in live[changed_from:]]
+            cols = [*key_names, "beg_time", "end_time", "ses_len", "hits"] + (
+                ["distinct_urls"] if with_urls else [])
+            out = pd.DataFrame(data, columns=cols)
+        finished += len(done)
+        finished_len += sum(x[1] - x[0] for x in done)
+        if keep:
+            state.update((finished, finished_len, [x[0] for x in keep], [x[1] for x in keep],
+                          [x[2] for x in keep], [sorted(x[3]) for x in keep]))
+            state.setTimeoutTimestamp(max((x[1] + gap) * 1000 for x in keep) + 1)
+        elif totals:
+            # Totals need the finished sessions' count and length; nothing else is kept.
+            state.update((finished, finished_len, [], [], [], []))
+        else:
+            state.remove()
+        if out is not None:
+            yield out
+
+    return update
+
+
+def session_changes(
+    hits: DataFrame,
+    keys: Sequence[str],
+    event_time: str,
+    lateness: str,
+    gap: int = DEFAULT_GAP_SECONDS,
+    copy_keys: Sequence[str] = (),
+    url: str | None = "url",
+    totals: bool = False,
+) -> DataFrame:
+    """Streaming rows of changed sessions (or changed key totals) of a stream of hits.
+
+    ``hits`` is a streaming DataFrame with the key columns, ``epoch_ts`` and
+    the ``event_time`` timestamp; ``lateness`` is the watermark delay (such
+    as "72 hours").  Rows with equal ``copy_keys`` are copies and count once.
+    """
+    keys = list(keys)
+    stream = hits.withWatermark(event_time, lateness)
+    if copy_keys:
+        stream = stream.dropDuplicatesWithinWatermark(list(copy_keys))
+    with_urls = url is not None and not totals
+    cols = [*keys, EPOCH, event_time] + ([F.col(url).alias("url")] if with_urls else [])
+    stream = stream.select(*cols)
+    if not with_urls:
+        stream = stream.withColumn("url", F.lit(None).cast("string"))
+    key_fields = [hits.schema[k] for k in keys]
+    if totals:
+        out_schema = StructType([*key_fields, StructField("total_ses_len", LongType()),
+                                 StructField("sessions", LongType())])
+    else:
+        out_schema = StructType([*key_fields, StructField("beg_time", LongType()),
+                                 StructField("end_time", LongType()), StructField("ses_len", LongType()),
+                                 StructField("hits", LongType())]
+                                + ([StructField("distinct_urls", LongType())] if with_urls else []))
+    fn = live_session_function(keys, gap, with_urls, totals)
+    return stream.groupBy(*keys).applyInPandasWithState(
+        fn, out_schema, LIVE_STATE, "update", GroupStateTimeout.EventTimeTimeout)
+
+
+def changelog_sink(path: str):
+    """A foreachBatch function appending each micro-batch under ``path/batch_id=N``.
+
+    A replayed batch overwrites its own folder, so every batch lands exactly once.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+         .write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}"))
+
+    return write
+
+
+def start_changelog(changes: DataFrame, path: str, checkpoint: str, available_now: bool = True,
+                    processing_time: str | None = None):
+    """Start the streaming query writing ``changes`` to the changelog at ``path``."""
+    writer = (changes.writeStream.outputMode("update").foreachBatch(changelog_sink(path))
+              .option("checkpointLocation", checkpoint))
+    if processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    elif available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def current_sessions(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+    """The current session table from a session changelog, numbered per key.
+
+    A row emitted in batch b for key k is current unless a later batch emitted
+    k with a first start at or before the row's start.  ``user_session_id``
+    then counts each key's sessions from 1 in time order.
+    """
+    keys = list(keys)
+    log = spark.read.parquet(path)
+    firsts = log.groupBy(*keys, "batch_id").agg(F.min("beg_time").alias("_first"))
+    later = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    firsts = firsts.withColumn("_cut", F.min("_first").over(later)).select(*keys, "batch_id", "_cut")
+    rows = log.join(firsts, [*keys, "batch_id"], "inner") if not _nullable(log, keys) else \
+        _null_safe_join(log, firsts, [*keys, "batch_id"])
+    rows = rows.where(F.col("_cut").isNull() | (F.col("beg_time") < F.col("_cut")))
+    number = Window.partitionBy(*keys).orderBy("beg_time")
+    out = rows.withColumn(SESSION_ID, F.row_number().over(number).cast("long"))
+    value_cols = [c for c in ["beg_time", "end_time", "ses_len", "hits", "distinct_urls"] if c in log.columns]
+    return out.select(*keys, SESSION_ID, *value_cols)
+
+
+def current_totals(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+    """The latest emitted totals of each key from a totals changelog."""
+    keys = list(keys)
+    log = spark.read.parquet(path)
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct("total_ses_len", "sessions"), "batch_id").alias("_t"))
+    return latest.select(*keys, F.col("_t.total_ses_len").alias("total_ses_len"),
+                         F.col("_t.sessions").alias("sessions"))
+
+
+def _nullable(df: DataFrame, keys: Sequence[str]) -> bool:
+    return any(df.schema[k].nullable for k in keys)
+
+
+def _null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> DataFrame:
+    r = right.select(*[F.col(c).alias(f"_r_{c}") for c in cols],
+                     *[c for c in right.columns if c not in cols])
+    cond = None
+    for c in cols:
+        term = left[c].eqNullSafe(r[f"_r_{c}"])
+        cond = term if cond is None else cond & term
+    return left.join(r, cond, "inner").drop(*[f"_r_{c}" for c in cols])
