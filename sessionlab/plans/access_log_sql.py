@@ -47,7 +47,7 @@ gaps AS (
 labelled AS (
     SELECT *, sum(CASE WHEN d IS NULL OR d >= {gap} THEN 1 ELSE 0 END) OVER (
                PARTITION BY {keys} ORDER BY epoch_ts
-               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::BIGINT AS user_session_id
+               RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::BIGINT AS user_session_id
     FROM gaps
 ),
 sessions AS (
