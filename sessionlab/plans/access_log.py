@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sessionlab.functions.agents import ua_family
@@ -112,12 +112,11 @@ def log_dedup_redelivered(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_counts(lines: DataFrame, records: DataFrame, quarantine: DataFrame) -> DataFrame:
     """One row: rows read, records accepted, rows rejected and accepted copies dropped."""
-    read = lines.agg(F.count(F.lit(1)).alias("read"))
-    accepted = records.agg(F.count(F.lit(1)).alias("accepted"))
-    rejected = quarantine.agg(F.count(F.lit(1)).alias("rejected"))
-    # Each side is a single row, so these joins pair one row with one row.
-    out = read.crossJoin(accepted).crossJoin(rejected)
-    return out.withColumn("dropped_copies", F.col("read") - F.col("accepted") - F.col("rejected"))
+    read, accepted, rejected = lines.count(), records.count(), quarantine.count()
+    return lines.sparkSession.createDataFrame(
+        [(read, accepted, rejected, read - accepted - rejected)],
+        "read bigint, accepted bigint, rejected bigint, dropped_copies bigint",
+    )
 
 
 def log_ingest_to(lines: DataFrame, out: str) -> DataFrame:
@@ -434,3 +433,44 @@ def session_report(spark: SparkSession, folder: str, keys: Sequence[str] = (CLIE
     report = session_report_from_lines(log_lines(spark, folder), keys, gap, k)
     return report.run().select(*keys, SESSION_ID, "beg_time", "end_time", "ses_len", "hits",
                                "distinct_urls")
+
+
+# ---- engagement reports -------------------------------------------------------------------
+
+# Upper bounds (exclusive) of the session-length classes in seconds; the last class is open.
+LENGTH_CLASSES = (1, 10, 60, 300, 900, 1800, 3600)
+
+
+def session_length_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions per length class: 0 s, 1-9 s, 10-59 s, ... up to an hour and longer.
+
+    One row per class with its lower bound ``min_len``, the number of
+    sessions, their hits and their share of all sessions.
+    """
+    sessions = client_sessions(spark, folder)
+    lower = F.lit(0)
+    for bound in LENGTH_CLASSES:
+        lower = F.when(F.col("ses_len") >= bound, F.lit(bound)).otherwise(lower)
+    per_class = sessions.groupBy(lower.cast("long").alias("min_len")).agg(
+        F.count(F.lit(1)).alias("sessions"), F.sum("hits").alias("hits"))
+    # The window spans the eight class rows only.
+    total = F.sum("sessions").over(Window.partitionBy())
+    return per_class.withColumn("share", F.col("sessions") / total).orderBy("min_len")
+
+
+def session_entry_pages(spark: SparkSession, folder: str, k: int = DEFAULT_K) -> DataFrame:
+    """The k most frequent landing URLs: the URL of each session's first hit.
+
+    Per URL: sessions that started there and bounces (sessions of a single
+    hit); ties by URL.  The first hit is the earliest by instant, then
+    log_file and line_no; a session whose first hit has no URL is left out.
+    """
+    hits = client_hits(spark, folder, [CLIENT, "request"])
+    labels = label_seconds(second_counts(hits, [CLIENT]), [CLIENT])
+    labelled = label_hits(hits, labels, [CLIENT])
+    first = labelled.groupBy(*SESSION_KEY).agg(
+        F.min_by("url", F.struct(*HIT_ORDER)).alias("url"), F.count(F.lit(1)).alias("hits"))
+    pages = first.where(F.col("url").isNotNull()).groupBy("url").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.sum(F.when(F.col("hits") == 1, 1).otherwise(0)).cast("long").alias("bounces"))
+    return top_k(pages, "sessions", ["url"], k)

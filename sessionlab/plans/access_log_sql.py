@@ -277,3 +277,27 @@ SELECT client_ip, user_session_id, beg_time, end_time, ses_len, hits, distinct_u
 
 CLIENT_TOTALS_SQL = _with(SESSIONS_CTE, """
 SELECT client_ip, sum(ses_len)::BIGINT AS total_ses_len, count(*) AS sessions FROM sessions GROUP BY client_ip""")
+
+SESSION_LENGTH_DISTRIBUTION_SQL = _with(SESSIONS_CTE, """,
+classed AS (
+    SELECT CASE WHEN ses_len >= 3600 THEN 3600 WHEN ses_len >= 1800 THEN 1800 WHEN ses_len >= 900 THEN 900
+                WHEN ses_len >= 300 THEN 300 WHEN ses_len >= 60 THEN 60 WHEN ses_len >= 10 THEN 10
+                WHEN ses_len >= 1 THEN 1 ELSE 0 END::BIGINT AS min_len, hits
+    FROM sessions
+)
+SELECT min_len, count(*) AS sessions, sum(hits)::BIGINT AS hits,
+       count(*)::DOUBLE / (SELECT count(*) FROM sessions) AS share
+FROM classed GROUP BY min_len ORDER BY min_len""")
+
+SESSION_ENTRY_PAGES_SQL = _with(HITS_CTE + _sessions_cte(), """,
+firsts AS (
+    SELECT client_ip, user_session_id,
+           arg_min(url, (event_time, log_file, line_no)) AS url, count(*) AS hits
+    FROM labelled GROUP BY client_ip, user_session_id
+),
+pages AS (
+    SELECT url, count(*) AS sessions, sum(CASE WHEN hits = 1 THEN 1 ELSE 0 END)::BIGINT AS bounces
+    FROM firsts WHERE url IS NOT NULL GROUP BY url
+)
+SELECT url, sessions, bounces, row_number() OVER (ORDER BY sessions DESC, url)::INTEGER AS rank
+FROM pages ORDER BY rank LIMIT 10""")
