@@ -247,15 +247,19 @@ def returning_session_hits(spark: SparkSession, folder: str,
 
 
 def hit_session_bounds(spark: SparkSession, folder: str) -> DataFrame:
-    """Every hit with the first and last instant of its session."""
+    """Every hit with the first and last instant of its session.
+
+    The bounds are attached to each labelled second first, and hits join
+    their second, so one long session is spread over its seconds.
+    """
     hits = client_hits(spark, folder, [CLIENT])
     seconds = second_counts(hits, [CLIENT], EPOCH,
                             F.min("event_time").alias("_first"), F.max("event_time").alias("_last"))
     labels = label_seconds(seconds, [CLIENT])
     bounds = labels.groupBy(*SESSION_KEY).agg(F.min("_first").alias("beg_session"),
                                               F.max("_last").alias("end_session"))
-    labelled = label_hits(hits, labels, [CLIENT])
-    return labelled.join(bounds, list(SESSION_KEY)).select(
+    per_second = labels.select(CLIENT, EPOCH, SESSION_ID).join(bounds, list(SESSION_KEY))
+    return hits.join(per_second, [CLIENT, EPOCH]).select(
         *LINE_ID, CLIENT, SESSION_ID, "beg_session", "end_session")
 
 

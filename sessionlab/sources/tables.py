@@ -23,9 +23,24 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer partitions than the cluster has cores.
+
+    A small table stored as one row group, or one large gzip file, is read by
+    a single task, and so would be every CPU-heavy step before the first
+    shuffle (the log grammar, the field split).  Such an input is
+    redistributed round-robin first; an input with enough splits, as any
+    large one has, is left as it is and pays no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def log_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Raw access-log lines: log_file, delivered_at, line_no, value."""
-    return read_table(spark, folder, LOG_LINES)
+    return spread(read_table(spark, folder, LOG_LINES))
 
 
 def log_records(spark: SparkSession, folder: str) -> DataFrame:

@@ -52,9 +52,11 @@ ORDERED = {"ordered_hits"}
 
 
 @pytest.mark.parametrize("name,query", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference(spark, duck, sf001, name, query):
-    register_tables(duck, sf001, ["lb_log_lines"])
-    df = getattr(jobs, name)(spark, sf001)
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_job_matches_reference(spark, duck, data_root, tables, name, query):
+    folder = f"{data_root}/{tables}"
+    register_tables(duck, folder, ["lb_log_lines"])
+    df = getattr(jobs, name)(spark, folder)
     assert_same_rows(df, duck, query, ordered=name in ORDERED)
 
 
