@@ -19,20 +19,29 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def shared_dir(spark: SparkSession) -> str:
     """Return the session's shared checkpoint folder, creating a local one if unset."""
     configured = spark.conf.get(CHECKPOINT_CONF, None)
+    context = _context(spark)
     if configured:
-        current = spark.sparkContext.getCheckpointDir()
-        if not current:
-            spark.sparkContext.setCheckpointDir(configured)
+        if context is not None and not context.getCheckpointDir():
+            context.setCheckpointDir(configured)
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
+    current = context.getCheckpointDir() if context is not None else None
     if current:
         return current.rstrip("/")
     local = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     spark.conf.set(CHECKPOINT_CONF, local)
-    spark.sparkContext.setCheckpointDir(local)
+    if context is not None:
+        context.setCheckpointDir(local)
     return local
 
 
+def _context(spark: SparkSession):
+    """The SparkContext, or None for sessions that do not expose one (Spark Connect)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/sessionlab/{job}-{uuid.uuid4().hex[:12]}"

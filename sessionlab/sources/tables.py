@@ -32,10 +32,12 @@ def spread(df: DataFrame) -> DataFrame:
     redistributed round-robin first; an input with enough splits, as any
     large one has, is left as it is and pays no shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) read as they are
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def log_lines(spark: SparkSession, folder: str) -> DataFrame:

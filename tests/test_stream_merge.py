@@ -1,0 +1,38 @@
+"""The streaming session merge: any batching and arrival order gives the same sessions."""
+
+from __future__ import annotations
+
+import random
+
+import pandas as pd
+
+from sessionlab.streaming.sessions import _cut, _merge
+from tests.test_engine_random import brute_force
+
+
+def test_merge_is_order_and_batch_independent():
+    rng = random.Random(5)
+    for trial in range(200):
+        secs = []
+        t = rng.randrange(0, 10_000)
+        for _ in range(rng.randrange(1, 30)):
+            t += rng.choice([0, 1, 899, 900, 901, 2_000, rng.randrange(0, 1_500)])
+            secs.append(t)
+        urls = [f"/u{rng.randrange(5)}" if rng.random() < 0.9 else None for _ in secs]
+        order = list(range(len(secs)))
+        rng.shuffle(order)
+        live = []
+        i = 0
+        while i < len(order):
+            n = rng.randrange(1, 6)
+            idx = order[i:i + n]
+            batch = pd.DataFrame({"epoch_ts": [secs[j] for j in idx], "url": [urls[j] for j in idx]})
+            live = _merge(live + _cut(batch, 900, True), 900)
+            i += n
+        want = brute_force({"k": secs}, 900)
+        got = {("k", n + 1): (s[0], s[1], s[2]) for n, s in enumerate(live)}
+        assert got == want, trial
+        for n, s in enumerate(live):
+            beg, end = s[0], s[1]
+            expected = {u for e, u in zip(secs, urls) if beg <= e <= end and u is not None}
+            assert s[3] == expected
