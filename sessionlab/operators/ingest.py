@@ -75,23 +75,32 @@ def earliest_copy(df: DataFrame, ids: Sequence[str] = LINE_ID, delivered: str =
     return picked.select(*[F.col(c) for c in ids], *[F.col(f"_row.{c}").alias(c) for c in [delivered, *others]])
 
 
-def log_hits(lines: DataFrame, fields: Sequence[str] = ("client_ip", "request"),
-             with_url: bool = True, value: str = "value") -> DataFrame:
+def log_hits(lines: DataFrame, fields: Sequence[str] = ("client_ip",), url: bool = True,
+             instant: bool = False, value: str = "value") -> DataFrame:
     """Accepted, de-duplicated hits of raw log lines.
 
     Keeps lines that match the grammar and whose time parses, takes the
     earliest delivery of each ``(log_file, line_no)``, and returns
-    log_file, line_no, delivered_at, time, the requested ``fields``,
-    event_time (the instant), epoch_ts (floored seconds) and, with
-    ``with_url`` and ``request`` among the fields, url.  Only the requested
-    fields travel through the de-duplication shuffle.
+    log_file, line_no, delivered_at, the requested text ``fields``,
+    ``epoch_ts`` (floored seconds), ``url`` (the request target without its
+    query) when ``url`` is set, and ``event_time`` (the instant) when
+    ``instant`` is set.  The url and the seconds are computed before the
+    de-duplication shuffle, so only what the job needs travels through it,
+    never the whole request line unless it is asked for.
     """
-    wanted = [f for f in fields if f != "time"]
-    hits = _accepted_copies(lines, ["time", *wanted], value)
-    hits = hits.withColumn("epoch_ts", epoch_seconds("event_time"))
-    if with_url and "request" in wanted:
-        hits = hits.withColumn("url", request_url("request"))
-    return hits
+    parse = [*dict.fromkeys(["time", *fields, *(["request"] if url else [])])]
+    parsed = line_fields(lines, parse, value, keep=[*LINE_ID, DELIVERED])
+    event_time = F.when(F.col("well_formed"), parse_instant("time"))
+    derived = [event_time.alias("event_time")]
+    if url:
+        derived.append(request_url("request").alias("url"))
+    parsed = parsed.select(*LINE_ID, DELIVERED, *fields, *derived)
+    parsed = parsed.withColumn("epoch_ts", epoch_seconds("event_time"))
+    parsed = parsed.withColumn("_accepted", F.col("event_time").isNotNull())
+    carried = [*LINE_ID, DELIVERED, *fields, "epoch_ts", *(["url"] if url else []),
+               *(["event_time"] if instant else []), "_accepted"]
+    picked = earliest_copy(parsed.select(*carried), prefer="_accepted")
+    return picked.where(F.col("_accepted")).drop("_accepted")
 
 
 def ingest_records(lines: DataFrame, value: str = "value") -> DataFrame:

@@ -66,17 +66,17 @@ def floor_div(value, unit: int):
     return ((value - F.pmod(value, F.lit(unit))) / F.lit(unit)).cast("long")
 
 
-def client_hits(spark: SparkSession, folder: str,
-                fields: Sequence[str] = (CLIENT, "request")) -> DataFrame:
+def client_hits(spark: SparkSession, folder: str, fields: Sequence[str] = (CLIENT,),
+                url: bool = True, instant: bool = False) -> DataFrame:
     """Accepted, de-duplicated hits of the raw log with the requested fields."""
-    return log_hits(log_lines(spark, folder), fields)
+    return log_hits(log_lines(spark, folder), fields, url=url, instant=instant)
 
 
 def client_sessions(spark: SparkSession, folder: str, keys: Sequence[str] = (CLIENT,),
                     gap: int = DEFAULT_GAP_SECONDS, url: bool = False,
                     distinct: str = "exact") -> DataFrame:
     """One row per session of the raw log keyed by ``keys`` (hits, bounds, length[, urls])."""
-    hits = client_hits(spark, folder, [*keys] + (["request"] if url else []))
+    hits = client_hits(spark, folder, list(keys), url=url)
     return session_table(hits, list(keys), gap, DEFAULT_BUCKET_SECONDS,
                          url="url" if url else None, distinct=distinct)
 
@@ -146,7 +146,7 @@ def log_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_lines(spark: SparkSession, folder: str, limit: int = LATENESS_LIMIT_SECONDS) -> DataFrame:
     """Hits delivered more than ``limit`` seconds after their event time (earliest delivery)."""
-    hits = client_hits(spark, folder, ())
+    hits = client_hits(spark, folder, (), url=False, instant=True)
     delay = floor_div(F.unix_micros(DELIVERED) - F.unix_micros("event_time"), 1_000_000)
     return (hits.select(*LINE_ID, "event_time", DELIVERED, delay.alias("lateness_s"))
             .where(F.col("lateness_s") > limit))
@@ -194,7 +194,7 @@ def log_file_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def ordered_hit_view(spark: SparkSession, folder: str) -> DataFrame:
     """Every hit with its previous hit's time, gap, start flag, session id and url."""
-    hits = client_hits(spark, folder, [CLIENT, "request"])
+    hits = client_hits(spark, folder, [CLIENT, "time"], instant=True)
     return hit_sequence(hits, [CLIENT], HIT_ORDER, previous_of="time")
 
 
@@ -228,7 +228,7 @@ def ordered_hits(spark: SparkSession, folder: str) -> DataFrame:
 def labelled_hits(spark: SparkSession, folder: str, keys: Sequence[str] = (CLIENT,),
                   gap: int = DEFAULT_GAP_SECONDS) -> DataFrame:
     """Every hit with its session id."""
-    hits = client_hits(spark, folder, [*keys, "request"])
+    hits = client_hits(spark, folder, list(keys))
     labels = label_seconds(second_counts(hits, list(keys)), list(keys), gap)
     return label_hits(hits, labels, list(keys))
 
@@ -252,7 +252,7 @@ def hit_session_bounds(spark: SparkSession, folder: str) -> DataFrame:
     The bounds are attached to each labelled second first, and hits join
     their second, so one long session is spread over its seconds.
     """
-    hits = client_hits(spark, folder, [CLIENT])
+    hits = client_hits(spark, folder, [CLIENT], url=False, instant=True)
     seconds = second_counts(hits, [CLIENT], EPOCH,
                             F.min("event_time").alias("_first"), F.max("event_time").alias("_last"))
     labels = label_seconds(seconds, [CLIENT])
@@ -375,7 +375,7 @@ def sessions_spanning_midnight(spark: SparkSession, folder: str) -> DataFrame:
 
 def nat_split_effect(spark: SparkSession, folder: str) -> DataFrame:
     """Per client address: sessions keyed by address, by address and port, and its ports."""
-    hits = client_hits(spark, folder, [CLIENT, "client_port"])
+    hits = client_hits(spark, folder, [CLIENT, "client_port"], url=False)
     by_ip = session_table(hits, [CLIENT]).groupBy(CLIENT).agg(F.count(F.lit(1)).alias("sessions_ip"))
     by_port = session_table(hits, [CLIENT, "client_port"]).groupBy(CLIENT).agg(
         F.count(F.lit(1)).alias("sessions_ip_port"),
@@ -404,7 +404,8 @@ def sessionize_by_ip_port(spark: SparkSession, folder: str) -> DataFrame:
 def sessionize_by_ip_port_agent(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions keyed by client address, port and browser family."""
     keys = [CLIENT, "client_port", "ua_family"]
-    hits = client_hits(spark, folder, [CLIENT, "client_port", "ua"]).withColumn("ua_family", ua_family("ua"))
+    hits = client_hits(spark, folder, [CLIENT, "client_port", "ua"], url=False)
+    hits = hits.withColumn("ua_family", ua_family("ua"))
     return session_table(hits, keys).select(*keys, SESSION_ID, "beg_time", "end_time", "ses_len", "hits")
 
 
@@ -427,7 +428,7 @@ def session_report_from_lines(lines: DataFrame, keys: Sequence[str] = (CLIENT,),
                               gap: int = DEFAULT_GAP_SECONDS, k: int = DEFAULT_K,
                               folder: str | None = None) -> SessionReport:
     """The session job over raw lines: one scan, one stored session table, six reports."""
-    hits = log_hits(lines, [*keys, "request"])
+    hits = log_hits(lines, list(keys))
     return session_report_of(hits, keys, gap, k, folder)
 
 
@@ -469,7 +470,7 @@ def session_entry_pages(spark: SparkSession, folder: str, k: int = DEFAULT_K) ->
     hit); ties by URL.  The first hit is the earliest by instant, then
     log_file and line_no; a session whose first hit has no URL is left out.
     """
-    hits = client_hits(spark, folder, [CLIENT, "request"])
+    hits = client_hits(spark, folder, [CLIENT], instant=True)
     labels = label_seconds(second_counts(hits, [CLIENT]), [CLIENT])
     labelled = label_hits(hits, labels, [CLIENT])
     first = labelled.groupBy(*SESSION_KEY).agg(

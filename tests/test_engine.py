@@ -65,7 +65,7 @@ def test_boundary_hit_view(boundary):
 
 @pytest.fixture(scope="module")
 def real_hits(spark, sf001):
-    return client_hits(spark, sf001, ["client_ip", "client_port", "request"]).cache()
+    return client_hits(spark, sf001, ["client_ip", "client_port"]).cache()
 
 
 def _rows(df):
