@@ -1,0 +1,36 @@
+"""Reading a session changelog back as the current session table."""
+
+from __future__ import annotations
+
+import tempfile
+
+from sessionlab.streaming.sessions import changelog_sink, current_sessions, current_totals
+
+
+def test_later_emissions_replace_changed_and_absorbed_sessions(spark):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/changes"
+    sink = changelog_sink(path)
+    schema = "client_ip string, beg_time long, end_time long, ses_len long, hits long, distinct_urls long"
+    # Batch 0: client a has two sessions, b one.
+    sink(spark.createDataFrame([("a", 100, 200, 100, 2, 1), ("a", 2000, 2000, 0, 1, 1),
+                                ("b", 50, 50, 0, 1, 1)], schema), 0)
+    # Batch 1: a late hit of a at 1200 joins both sessions of a; b is untouched.
+    sink(spark.createDataFrame([("a", 100, 2000, 1900, 4, 2)], schema), 1)
+    # Batch 2: a new, later session of a; the merged one stays as it is.
+    sink(spark.createDataFrame([("a", 5000, 5000, 0, 1, 1)], schema), 2)
+    got = {(r.client_ip, r.user_session_id): (r.beg_time, r.end_time, r.hits)
+           for r in current_sessions(spark, path, ["client_ip"]).collect()}
+    assert got == {("a", 1): (100, 2000, 4), ("a", 2): (5000, 5000, 1), ("b", 1): (50, 50, 1)}
+    # Replaying batch 1 overwrites its own rows only.
+    sink(spark.createDataFrame([("a", 100, 2000, 1900, 4, 2)], schema), 1)
+    assert current_sessions(spark, path, ["client_ip"]).count() == 3
+
+
+def test_latest_totals_win(spark):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/totals"
+    sink = changelog_sink(path)
+    schema = "client_ip string, total_ses_len long, sessions long"
+    sink(spark.createDataFrame([("a", 10, 1), ("b", 0, 1)], schema), 0)
+    sink(spark.createDataFrame([("a", 30, 2)], schema), 1)
+    got = {r.client_ip: (r.total_ses_len, r.sessions) for r in current_totals(spark, path, ["client_ip"]).collect()}
+    assert got == {"a": (30, 2), "b": (0, 1)}
