@@ -479,3 +479,18 @@ def session_entry_pages(spark: SparkSession, folder: str, k: int = DEFAULT_K) ->
         F.count(F.lit(1)).alias("sessions"),
         F.sum(F.when(F.col("hits") == 1, 1).otherwise(0)).cast("long").alias("bounces"))
     return top_k(pages, "sessions", ["url"], k)
+
+
+def session_exit_pages(spark: SparkSession, folder: str, k: int = DEFAULT_K) -> DataFrame:
+    """The k most frequent exit URLs: the URL of each session's last hit.
+
+    Per URL: the sessions that ended there; ties by URL.  The last hit is the
+    latest by instant, then log_file and line_no; a session whose last hit
+    has no URL is left out.
+    """
+    hits = client_hits(spark, folder, [CLIENT], instant=True)
+    labels = label_seconds(second_counts(hits, [CLIENT]), [CLIENT])
+    last = label_hits(hits, labels, [CLIENT]).groupBy(*SESSION_KEY).agg(
+        F.max_by("url", F.struct(*HIT_ORDER)).alias("url"))
+    pages = last.where(F.col("url").isNotNull()).groupBy("url").agg(F.count(F.lit(1)).alias("sessions"))
+    return top_k(pages, "sessions", ["url"], k)

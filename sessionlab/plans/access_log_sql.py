@@ -292,7 +292,7 @@ FROM classed GROUP BY min_len ORDER BY min_len""")
 SESSION_ENTRY_PAGES_SQL = _with(HITS_CTE + _sessions_cte(), """,
 firsts AS (
     SELECT client_ip, user_session_id,
-           arg_min(url, (event_time, log_file, line_no)) AS url, count(*) AS hits
+           arg_min_null(url, (event_time, log_file, line_no)) AS url, count(*) AS hits
     FROM labelled GROUP BY client_ip, user_session_id
 ),
 pages AS (
@@ -301,3 +301,12 @@ pages AS (
 )
 SELECT url, sessions, bounces, row_number() OVER (ORDER BY sessions DESC, url)::INTEGER AS rank
 FROM pages ORDER BY rank LIMIT 10""")
+
+SESSION_EXIT_PAGES_SQL = _with(HITS_CTE + _sessions_cte(), """,
+lasts AS (
+    SELECT client_ip, user_session_id, arg_max_null(url, (event_time, log_file, line_no)) AS url
+    FROM labelled GROUP BY client_ip, user_session_id
+),
+pages AS (SELECT url, count(*) AS sessions FROM lasts WHERE url IS NOT NULL GROUP BY url)
+SELECT url, sessions, row_number() OVER (ORDER BY sessions DESC, url)::INTEGER AS rank
+FROM pages ORDER BY rank LIMIT 10""")

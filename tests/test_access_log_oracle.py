@@ -46,6 +46,7 @@ CASES = [
     ("session_report", sql.SESSION_REPORT_SQL),
     ("session_length_distribution", sql.SESSION_LENGTH_DISTRIBUTION_SQL),
     ("session_entry_pages", sql.SESSION_ENTRY_PAGES_SQL),
+    ("session_exit_pages", sql.SESSION_EXIT_PAGES_SQL),
 ]
 
 ORDERED = {"ordered_hits"}
