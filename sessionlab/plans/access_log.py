@@ -494,3 +494,24 @@ def session_exit_pages(spark: SparkSession, folder: str, k: int = DEFAULT_K) ->
         F.max_by("url", F.struct(*HIT_ORDER)).alias("url"))
     pages = last.where(F.col("url").isNotNull()).groupBy("url").agg(F.count(F.lit(1)).alias("sessions"))
     return top_k(pages, "sessions", ["url"], k)
+
+
+def hourly_active_clients(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC hour: clients with a session open in it, open sessions, and sessions starting.
+
+    A session is open in every hour from the one of its first hit to the one
+    of its last; each session becomes one row per hour it spans (a handful
+    even for a crawler's day-long session), never one per hit.
+    """
+    sessions = client_sessions(spark, folder)
+    first = F.floor(F.col("beg_time") / F.lit(3600)).cast("long")
+    last = F.floor(F.col("end_time") / F.lit(3600)).cast("long")
+    spans = sessions.select(CLIENT, first.alias("_first"),
+                            F.explode(F.sequence(first, last)).alias("_hour"))
+    per_hour = spans.groupBy("_hour").agg(
+        F.count_distinct(CLIENT).alias("clients"),
+        F.count(F.lit(1)).alias("open_sessions"),
+        F.sum(F.when(F.col("_hour") == F.col("_first"), 1).otherwise(0)).cast("long").alias("started"),
+    )
+    return per_hour.select(F.timestamp_seconds(F.col("_hour") * 3600).alias("hour"),
+                           "clients", "open_sessions", "started")

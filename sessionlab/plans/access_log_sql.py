@@ -310,3 +310,13 @@ lasts AS (
 pages AS (SELECT url, count(*) AS sessions FROM lasts WHERE url IS NOT NULL GROUP BY url)
 SELECT url, sessions, row_number() OVER (ORDER BY sessions DESC, url)::INTEGER AS rank
 FROM pages ORDER BY rank LIMIT 10""")
+
+HOURLY_ACTIVE_CLIENTS_SQL = _with(SESSIONS_CTE, """,
+spans AS (
+    SELECT client_ip, beg_time // 3600 AS first_hour,
+           unnest(range(beg_time // 3600, end_time // 3600 + 1)) AS h
+    FROM sessions
+)
+SELECT make_timestamptz(h * 3600 * 1000000) AS hour, count(DISTINCT client_ip) AS clients,
+       count(*) AS open_sessions, sum(CASE WHEN h = first_hour THEN 1 ELSE 0 END)::BIGINT AS started
+FROM spans GROUP BY h""")

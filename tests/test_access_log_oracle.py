@@ -47,6 +47,7 @@ CASES = [
     ("session_length_distribution", sql.SESSION_LENGTH_DISTRIBUTION_SQL),
     ("session_entry_pages", sql.SESSION_ENTRY_PAGES_SQL),
     ("session_exit_pages", sql.SESSION_EXIT_PAGES_SQL),
+    ("hourly_active_clients", sql.HOURLY_ACTIVE_CLIENTS_SQL),
 ]
 
 ORDERED = {"ordered_hits"}
