@@ -515,3 +515,20 @@ def hourly_active_clients(spark: SparkSession, folder: str) -> DataFrame:
     )
     return per_hour.select(F.timestamp_seconds(F.col("_hour") * 3600).alias("hour"),
                            "clients", "open_sessions", "started")
+
+
+def client_agent_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Per client address: hits, sessions, distinct ports and distinct browser families.
+
+    Many ports and families behind one address point to a shared (NAT)
+    address, where a finer visitor key than the address alone is needed.
+    """
+    hits = client_hits(spark, folder, [CLIENT, "client_port", "ua"], url=False)
+    hits = hits.withColumn("ua_family", ua_family("ua"))
+    sessions = session_table(hits, [CLIENT]).groupBy(CLIENT).agg(F.count(F.lit(1)).alias("sessions"))
+    mix = hits.groupBy(CLIENT).agg(
+        F.count(F.lit(1)).alias("hits"),
+        F.count_distinct("client_port").alias("ports"),
+        F.count_distinct("ua_family").alias("ua_families"),
+    )
+    return mix.join(sessions, CLIENT).select(CLIENT, "hits", "sessions", "ports", "ua_families")

@@ -320,3 +320,12 @@ spans AS (
 SELECT make_timestamptz(h * 3600 * 1000000) AS hour, count(DISTINCT client_ip) AS clients,
        count(*) AS open_sessions, sum(CASE WHEN h = first_hour THEN 1 ELSE 0 END)::BIGINT AS started
 FROM spans GROUP BY h""")
+
+CLIENT_AGENT_MIX_SQL = _with(SESSIONS_CTE, """
+SELECT m.client_ip, m.hits, s.sessions, m.ports, m.ua_families
+FROM (SELECT client_ip, count(*) AS hits, count(DISTINCT client_port) AS ports,
+             count(DISTINCT CASE WHEN ua LIKE '%Edg/%' THEN 'Edge' WHEN ua LIKE '%Chrome/%' THEN 'Chrome'
+                                 WHEN ua LIKE '%Firefox/%' THEN 'Firefox' WHEN ua LIKE '%Safari/%' THEN 'Safari'
+                                 ELSE 'Other' END) AS ua_families
+      FROM hits GROUP BY client_ip) m
+JOIN (SELECT client_ip, count(*) AS sessions FROM sessions GROUP BY client_ip) s USING (client_ip)""")

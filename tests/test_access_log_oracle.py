@@ -48,6 +48,7 @@ CASES = [
     ("session_entry_pages", sql.SESSION_ENTRY_PAGES_SQL),
     ("session_exit_pages", sql.SESSION_EXIT_PAGES_SQL),
     ("hourly_active_clients", sql.HOURLY_ACTIVE_CLIENTS_SQL),
+    ("client_agent_mix", sql.CLIENT_AGENT_MIX_SQL),
 ]
 
 ORDERED = {"ordered_hits"}
