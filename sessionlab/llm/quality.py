@@ -37,23 +37,27 @@ def grams(found: Column) -> Column:
 def repeated_words(found: Column) -> Column:
     """Words inside a window of three that occurs at least twice in the text.
 
-    Windows are sorted by hash, equal neighbours mark their places, and the places
-    in order give the words covered, each counted once.
+    Most texts repeat no window, which the number of distinct hashes tells.  In the
+    others, windows are sorted by hash, equal neighbours mark their places, and the
+    places in order give the words covered, each counted once.
     """
-    windows = F.transform(
-        F.sequence(F.lit(0), F.size(found) - WINDOW),
-        lambda i: F.struct(F.xxhash64(*[F.get(found, i + k) for k in range(WINDOW)]).alias("h"), i.alias("i")))
+    hashes = F.transform(F.sequence(F.lit(0), F.size(found) - WINDOW),
+                         lambda i: F.xxhash64(*[F.get(found, i + k) for k in range(WINDOW)]))
 
     def places(by_hash: Column) -> Column:
-        return F.array_sort(F.transform(F.filter(by_hash, lambda w, k: (
+        return F.sort_array(F.transform(F.filter(by_hash, lambda w, k: (
             F.coalesce(F.get(by_hash, k - 1)["h"] == w["h"], F.lit(False)) | F.coalesce(F.get(by_hash, k + 1)["h"] == w["h"], F.lit(False)))),
             lambda w: w["i"]))
 
-    covered = F.aggregate(
-        let(F.array_sort(windows), places), F.struct(F.lit(0).alias("end"), F.lit(0).alias("n")),
-        lambda so_far, i: F.struct((i + WINDOW).alias("end"), (so_far["n"] + i + WINDOW - F.greatest(so_far["end"], i)).alias("n")),
-        lambda so_far: so_far["n"])
-    return F.when(F.size(found) > WINDOW, covered).otherwise(F.lit(0)).cast("long")
+    def covered(h: Column) -> Column:
+        windows = F.sort_array(F.transform(h, lambda x, i: F.struct(x.alias("h"), i.alias("i"))))
+        counted = F.aggregate(
+            let(windows, places), F.struct(F.lit(0).alias("end"), F.lit(0).alias("n")),
+            lambda so_far, i: F.struct((i + WINDOW).alias("end"), (so_far["n"] + i + WINDOW - F.greatest(so_far["end"], i)).alias("n")),
+            lambda so_far: so_far["n"])
+        return F.when(F.size(F.array_distinct(h)) < F.size(h), counted).otherwise(F.lit(0))
+
+    return F.when(F.size(found) > WINDOW, let(hashes, covered)).otherwise(F.lit(0)).cast("long")
 
 
 def repeated_lines(text: Column) -> Column:
@@ -108,7 +112,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, trusted_rejected: float =
     good = labels.where("quality = 1 and coalesce(toxic, 0) = 0").select(
         "doc_id", (F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0).alias("held")).distinct()
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    ratios = stored(log_ratios(texts, texts.join(good.where("not held"), "doc_id", "left_semi")), f"{folder}/ratios")
+    ratios = stored(log_ratios(texts, texts.join(good.where("not held").hint("merge"), "doc_id", "left_semi")), f"{folder}/ratios")
     measured = texts.join(F.broadcast(ratios)).select(
         "doc_id", measures(F.col("text"), F.col("ratios")).alias("m"),
         (F.length("text") - F.length(F.translate("text", SYMBOLS, ""))).cast("long").alias("n_symbols"),
