@@ -39,8 +39,8 @@ GRAM = 64  # bytes per short substring; a power of two from 8 on
 GRAMS = LENGTH - GRAM + 1
 PLACE_BITS = 21
 BLOCK = (1 << PLACE_BITS) - LENGTH
-CROWDED = 5_000
-SHARD_BYTES = 1 << 20
+CROWDED = 2_000
+SHARD_BYTES = 1 << 19
 KNOWN_AT_MOST = 300_000
 ROWS_AT_ONCE = 4096
 SEPARATOR = b"\xff"  # never part of UTF-8 text
@@ -100,15 +100,20 @@ class Seen:
         return times
 
 
+def _twice_at_most(keys: np.ndarray) -> np.ndarray:
+    found, times = np.unique(keys, return_counts=True)
+    return np.concatenate((found, found[times > 1]))
+
+
 def _list_of_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keys of all stretches; a third copy of a text adds nothing to the first two."""
+    """Keys of all stretches; a third one in a text, or a third copy of a text, adds nothing."""
     seen = Seen()
     for batch in batches:
         ids = batch["text_id"].to_numpy()
         fresh = [i for i, text_id in enumerate(ids.tolist()) if seen.before(text_id) < 2]
         for at in range(0, len(fresh), ROWS_AT_ONCE):
             rows = fresh[at:at + ROWS_AT_ONCE]
-            found = [stretches(_bytes_of(batch["text"][i]))[0] for i in rows]
+            found = [_twice_at_most(stretches(_bytes_of(batch["text"][i]))[0]) for i in rows]
             owner = np.repeat(ids[rows], [len(k) for k in found])
             yield pa.RecordBatch.from_arrays([pa.array(owner), pa.array(np.concatenate(found))], ["text_id", "key"])
 
