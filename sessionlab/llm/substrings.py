@@ -279,8 +279,10 @@ def remove_repeated_passages(docs: DataFrame, carry: tuple[str, ...] = ("doc_id"
                      .sortWithinPartitions("shard", "dense", "content").mapInArrow(_shards, from_arrow_schema(SETTLED)), f"{folder}/windows")
     single = settled.where("hashes is not null").select("content", F.col("windows").isNotNull().alias("sure"), F.posexplode("hashes").alias("i", "hash"))
     again = single.groupBy("hash").agg(F.count("*").alias("n"), F.max("sure").alias("sure")).where("n > 1 or sure").select("hash")
-    windows = settled.where("windows is not null").select("content", F.inline("windows")).unionByName(
-        single.join(again, "hash").select("content", F.col("i").alias("first"), F.col("i").alias("last")))
+    in_stretch = Window.partitionBy("content").orderBy("i")
+    joined = (single.join(again, "hash").select("content", "i").distinct().withColumn("run", F.col("i") - F.row_number().over(in_stretch))
+              .groupBy("content", "run").agg(F.min("i").alias("first"), F.max("i").alias("last")).drop("run"))
+    windows = settled.where("windows is not null").select("content", F.inline("windows")).unionByName(joined)
 
     ranges = (found.select("text_id", "text_check", "content", F.col("first").alias("at")).distinct().join(windows, "content")
               .groupBy("text_id", "text_check").agg(F.collect_list(F.struct(
