@@ -26,6 +26,7 @@ NGRAMS = (3, 4)
 BUCKETS = 1 << 14
 DIMENSIONS = 16
 SAMPLE_PER_LANGUAGE = 500
+SAMPLE_DOCUMENTS = 4_000
 MOST_LANGUAGES = 200
 SAMPLE_CHARS = 20_000
 SNIPPETS = 3
@@ -49,10 +50,11 @@ def gram_buckets(data: np.ndarray, n: int) -> np.ndarray:
     return (code >> np.uint32(32 - BUCKETS.bit_length() + 1)).astype(np.int32)
 
 
-def _features(text: str) -> np.ndarray:
+def _features(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of a text's n-grams and the share of each."""
     data = np.frombuffer(f" {text} ".encode(), np.uint8)
-    counts = sum(np.bincount(gram_buckets(data, n), minlength=BUCKETS) for n in NGRAMS)
-    return (counts / max(counts.sum(), 1)).astype(np.float32)
+    buckets, counts = np.unique(np.concatenate([gram_buckets(data, n) for n in NGRAMS]).astype(np.uint16), return_counts=True)
+    return buckets, (counts / max(counts.sum(), 1)).astype(np.float32)
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
@@ -125,7 +127,7 @@ def train(texts: list[str], languages: list[str], seed: int = 0) -> LanguageMode
             at = int(rng.integers(0, max(len(texts[i]) - length, 0) + 1))
             examples.append(texts[i][at:at + length])
         classes += [index[languages[i]]] * (1 + SNIPPETS)
-    x, y = np.stack([_features(t) for t in examples]), np.array(classes)
+    features, y = [_features(t) for t in examples], np.array(classes)
     balance = len(y) / (len(names) * np.bincount(y, minlength=len(names)).clip(1))
     embedding = rng.normal(0, 1, (BUCKETS, DIMENSIONS)).astype(np.float32)
     linear = np.zeros((DIMENSIONS, len(names)), np.float32)
@@ -135,11 +137,14 @@ def train(texts: list[str], languages: list[str], seed: int = 0) -> LanguageMode
         order = rng.permutation(len(y))
         for at in range(0, len(y), BATCH):
             rows = order[at:at + BATCH]
-            mean = x[rows] @ embedding
+            x = np.zeros((len(rows), BUCKETS), np.float32)
+            for i, row in enumerate(rows):
+                x[i, features[row][0]] = features[row][1]
+            mean = x @ embedding
             error = _softmax(mean @ linear + bias)
             error[np.arange(len(rows)), y[rows]] -= 1
             error = (error * balance[y[rows]][:, None] / len(rows)).astype(np.float32)
-            back = x[rows].T @ (error @ linear.T)
+            back = x.T @ (error @ linear.T)
             linear -= rate * 20 * mean.T @ error
             embedding -= rate * 2000 * back
             bias -= rate * error.sum(axis=0)
@@ -162,7 +167,7 @@ def train_on(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> La
     """Fit on about ``per_language`` documents of each language of ``labelled`` (``text, lang``).
 
     The sample is drawn by a hash of the text, so reruns agree.  It holds
-    ``per_language`` times the number of languages (the 200 most frequent) at most;
+    4,000 documents at most, in the 200 most frequent languages;
     a passage of up to 20,000 characters from the middle of a longer document is used.
     """
     known = labelled.where("lang is not null and text is not null").select("text", "lang")
@@ -170,6 +175,7 @@ def train_on(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> La
               .orderBy(F.desc("n"), "lang").limit(MOST_LANGUAGES).collect()}
     if not counts:
         return train([], [])
+    per_language = min(per_language, SAMPLE_DOCUMENTS // len(counts))
     share = F.create_map(*[F.lit(v) for lang, n in counts.items() for v in (lang, min(1.0, per_language / n))])
     drawn = F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1 << 30)) < F.try_element_at(share, F.col("lang")) * (1 << 30)
     start = F.greatest(F.lit(1), ((F.length("text") - SAMPLE_CHARS) / 2).cast("int"))

@@ -13,12 +13,13 @@ is joined and cut anew, which leaves at most one padded sequence per task.
 
 from __future__ import annotations
 
-import re
+import json
 from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,13 +28,11 @@ SEQUENCE_TOKENS = 1024
 END_ID = 0
 ID_BYTES = 4
 OPEN_AT_MOST = 4096
-CACHED_WORDS = 300_000
 ROWS_AT_ONCE = 2048
-TEXT_AT_ONCE = 1 << 20
 
-# A single space between two words always starts a token of a byte-level BPE
-# vocabulary, so a text cut there has the same ids as the whole text.
-CUT = re.compile(r"(?<=[\w.,;:!?])(?= \w)")
+# How byte-level vocabularies split text before merging: contractions, letters,
+# digits, other characters, white space.
+PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
 PIECES = T.StructType([
     T.StructField("doc_id", T.LongType()), T.StructField("start", T.LongType()), T.StructField("length", T.LongType()),
@@ -41,34 +40,19 @@ PIECES = T.StructType([
     T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
 
 
-class WordTokenizer:
-    """Ids of whole texts as little-endian 32-bit bytes; repeated words are encoded once."""
+def byte_tokenizer(definition: str) -> tiktoken.Encoding:
+    """An encoder for the byte-level BPE vocabulary in a tokenizer's JSON text, whose ids follow the merge order.
 
-    def __init__(self, definition: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, text: str) -> bytes:
-        blocks, at = [], 0
-        while len(text) - at > TEXT_AT_ONCE and (cut := CUT.search(text, at + TEXT_AT_ONCE)):
-            blocks.append(self._encode(text[at:cut.start()]))
-            at = cut.start()
-        blocks.append(self._encode(text[at:] if at else text))
-        return b"".join(blocks)
-
-    def _encode(self, text: str) -> bytes:
-        parts = CUT.split(text)
-        if len(self.known) > CACHED_WORDS:
-            self.known = {}
-        known = self.known
-        if new := [p for p in dict.fromkeys(parts) if p not in known]:
-            for at in range(0, len(new), ROWS_AT_ONCE):
-                some = new[at:at + ROWS_AT_ONCE]
-                for part, coded in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                    known[part] = np.array(coded.ids, "<u4").tobytes()
-        return b"".join([known[p] for p in parts])
+    The vocabulary writes each byte as one printable character: those that are
+    printable as themselves, the others in order from U+0100 on.
+    """
+    parsed = json.loads(definition)
+    special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printable]
+    byte_of = {chr(b): b for b in printable} | {chr(0x100 + i): b for i, b in enumerate(others)}
+    ranks = {bytes(byte_of[c] for c in token): i for token, i in parsed["model"]["vocab"].items() if token not in special}
+    return tiktoken.Encoding("byte_level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
 class SquaresPacker:
@@ -151,13 +135,14 @@ def pack(docs: DataFrame, tokenizer_definition: str, sequence_tokens: int = SEQU
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, packer = WordTokenizer(tokenizer_definition), None
+        encoder, packer = byte_tokenizer(tokenizer_definition), None
         end = np.array([END_ID], "<u4").tobytes()
         for batch in batches:
             if packer is None and batch.num_rows:
                 packer = SquaresPacker(sequence_tokens, batch["task"][0].as_py() << 40)
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                packer.add(doc_id.as_py(), words.encode(text.as_py() or "") + end)
+                ids = encoder.encode_to_numpy(text.as_py() or "", allowed_special="all")
+                packer.add(doc_id.as_py(), ids.astype("<u4").tobytes() + end)
                 if len(packer.done) >= ROWS_AT_ONCE:
                     yield packer.take()
         if packer is not None:

@@ -44,8 +44,11 @@ def write_archive(pages: DataFrame, path: str, date: str, least_bytes: int = 0)
     html = F.coalesce("html", F.lit(""))
     rows = pages.select(F.col("page_id").cast("long"), F.regexp_replace(F.coalesce("url", F.lit("")), r"\s", "%20").alias("url"),
                         html.alias("html"), F.sha1(html).alias("digest"))
-    first = rows.groupBy("digest").agg(F.min("page_id").alias("first"))
-    again = (F.octet_length("html") >= least_bytes) & ~F.col("page_id").eqNullSafe(F.col("first"))
+    # Stored, so that Spark knows its size: while few payloads repeat, the pages
+    # themselves need no shuffle.
+    first = stored(rows.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"),
+                   f"{run_dir(pages.sparkSession, 'warc')}/repeated")
+    again = F.col("first").isNotNull() & (F.octet_length("html") >= least_bytes) & ~F.col("page_id").eqNullSafe(F.col("first"))
     head = F.concat_ws(
         "\r\n", F.concat(F.lit(MARK + "WARC-Type: "), F.when(again, "revisit").otherwise("response")),
         F.concat(F.lit("WARC-Record-ID: <urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("null")), F.lit(">")),
@@ -55,7 +58,7 @@ def write_archive(pages: DataFrame, path: str, date: str, least_bytes: int = 0)
         F.concat(F.lit("WARC-Payload-Length: "), F.octet_length("html").cast("string")), F.lit("Content-Type: text/html; charset=utf-8"),
         F.concat(F.lit("Content-Length: "), F.when(again, 0).otherwise(F.octet_length("html")).cast("string")))
     record = F.concat(head, F.lit(BLANK), F.when(again, "").otherwise(F.col("html")))
-    rows.join(first, "digest").select(record.alias("value")).write.option("lineSep", BLANK).text(path)
+    rows.join(first, "digest", "left").select(record.alias("value")).write.option("lineSep", BLANK).text(path)
 
 
 def _pieces(spark: SparkSession, path: str, with_data: bool) -> DataFrame:
@@ -120,8 +123,8 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     folder = run_dir(spark, "warc")
     pieces = stored(_pieces(spark, path, False), f"{folder}/pieces")
     earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = (pieces.groupBy("file", "block").agg(F.sum("size").alias("bytes"))
-              .select("file", "block", F.coalesce(F.sum("bytes").over(earlier), F.lit(0)).alias("before")))
+    blocks = stored(pieces.groupBy("file", "block").agg(F.sum("size").alias("bytes"))
+                    .select("file", "block", F.coalesce(F.sum("bytes").over(earlier), F.lit(0)).alias("before")), f"{folder}/blocks")
     marks = stored(_placed(pieces, blocks).where("start >= 0").select("file", "start", "size", "successor"), f"{folder}/marks")
     chain = stored(_on_chain(marks, folder), f"{folder}/chain")
 
@@ -133,14 +136,18 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
         F.explode(F.sequence(F.expr(f"start div {BIN_BYTES}"), F.expr(f"(start + successor) div {BIN_BYTES}"))).alias("bin"))
     loose = marks.join(chain, ["file", "start"], "left_anti").select("file", "start", F.expr(f"start div {BIN_BYTES}").alias("bin"))
     inner = loose.join(cut, ["file", "bin"]).where("start > owner and start < end").select("file", "start", "owner")
-    owners = records.select("file", "start", F.col("start").alias("owner"), (F.col("size") < F.col("successor") - len(BLANK)).alias("several"))
-    owners = owners.unionByName(inner.withColumn("several", F.lit(True)))
-    parts = _placed(_pieces(spark, path, True), blocks).select("file", "start", "data").join(owners, ["file", "start"])
-    joined = (parts.where("several").groupBy("file", "owner").agg(F.array_sort(F.collect_list(F.struct("start", "data"))).alias("parts"))
+    # All other pieces are whole records.  The exceptions are stored, so that Spark
+    # knows their size and shuffles no payloads while they are few.
+    owners = (loose.select("file", "start").join(inner, ["file", "start"], "left")
+              .unionByName(cut.select("file", F.col("owner").alias("start"), "owner").distinct()))
+    exceptions = stored(owners.withColumn("exception", F.lit(True)), f"{folder}/exceptions")
+    parts = (_placed(_pieces(spark, path, True), blocks).where("start >= 0").select("file", "start", "data")
+             .join(exceptions, ["file", "start"], "left"))
+    joined = (parts.where("owner is not null").groupBy("file", "owner").agg(F.array_sort(F.collect_list(F.struct("start", "data"))).alias("parts"))
               .select("file", "owner", F.aggregate(
                   F.slice("parts", 2, F.size("parts")), F.get("parts", F.lit(0))["data"],
                   lambda whole, p: F.concat(whole, F.lit(MARK).cast("binary"), p["data"])).alias("data")))
-    whole = parts.where("not several").select("file", "owner", "data").unionByName(joined)
+    whole = parts.where("exception is null").select("file", F.col("start").alias("owner"), "data").unionByName(joined)
     header = F.substring_index(F.col("data").cast("string"), BLANK, 1)
     length = F.regexp_extract(header, r"(?im)^Content-Length:\x20*([0-9]{1,15})", 1).cast("int")
     return whole.select("file", F.col("owner").alias("start"), header.alias("header"),
