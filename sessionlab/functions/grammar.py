@@ -41,7 +41,7 @@ _QUOTED = r'"([^"]*)"'
 LOG_LINE_PATTERN = (
     "^"
     + " ".join([_BARE, _BARE, _PAIR, _PAIR] + [_BARE] * 7 + [_QUOTED, _QUOTED, _BARE, _BARE])
-    + "$"
+    + r"\z"  # unlike $, not before a final line break
 )
 
 # Joins the 17 groups with a newline, which a line read from a text file never holds.

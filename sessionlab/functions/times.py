@@ -11,8 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
-# Date, 'T', time with optional fraction, then a zone designator such as 'Z'.
-ISO_INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]X"
+# Date, 'T', time with a fraction of up to nine digits, then 'Z' or an offset such as '+00:00'.
+ISO_INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"
 
 MICROS_PER_SECOND = 1_000_000
 

@@ -49,7 +49,7 @@ from sessionlab.operators.sessions import (
     second_counts,
 )
 from sessionlab.plans.report import PREVIEW_ROWS, SessionReport
-from sessionlab.plans.storage import stored_in_run, write_table
+from sessionlab.plans.storage import stored, stored_in_run, write_table
 from sessionlab.runtime import run_dir
 from sessionlab.sources.tables import log_lines
 
@@ -124,14 +124,10 @@ def log_ingest_to(lines: DataFrame, out: str) -> DataFrame:
 
     Returns the stored records table.
     """
-    spark = lines.sparkSession
-    records = ingest_records(lines)
-    write_table(records.withColumn("event_date", utc_date("event_time")), f"{out}/records",
-                partition_by=["event_date"])
+    records = ingest_records(lines).withColumn("event_date", utc_date("event_time"))
     rejects = rejected_lines(lines).select(*LINE_ID, DELIVERED, "value", "reason")
-    write_table(rejects, f"{out}/quarantine")
-    stored_records = spark.read.parquet(f"{out}/records")
-    counts = ingest_counts(lines, stored_records, spark.read.parquet(f"{out}/quarantine"))
+    stored_records = stored(records, f"{out}/records", ["event_date"])
+    counts = ingest_counts(lines, stored_records, stored(rejects, f"{out}/quarantine"))
     write_table(counts, f"{out}/counts")
     return stored_records.select(*LINE_ID, DELIVERED, *LOG_FIELDS, "event_time")
 
@@ -436,7 +432,7 @@ def session_report(spark: SparkSession, folder: str, keys: Sequence[str] = (CLIE
                    gap: int = DEFAULT_GAP_SECONDS, k: int = DEFAULT_K) -> DataFrame:
     """The whole job over the raw log; returns the stored session table."""
     report = session_report_from_lines(log_lines(spark, folder), keys, gap, k)
-    return report.run().select(*keys, SESSION_ID, "beg_time", "end_time", "ses_len", "hits",
+    return report.run_all().select(*keys, SESSION_ID, "beg_time", "end_time", "ses_len", "hits",
                                "distinct_urls")
 
 

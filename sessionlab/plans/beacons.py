@@ -63,7 +63,7 @@ def visitor_report(spark: SparkSession, folder: str, k: int = DEFAULT_K) -> Sess
 
 def visitor_session_report(spark: SparkSession, folder: str) -> DataFrame:
     """Visitor sessions, written to a table from which the visitor reports are read."""
-    return visitor_report(spark, folder).run()
+    return visitor_report(spark, folder).run_all()
 
 
 def top_visitors_by_time(spark: SparkSession, folder: str, k: int = DEFAULT_K) -> DataFrame:

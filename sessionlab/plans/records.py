@@ -22,7 +22,7 @@ from sessionlab.operators.metrics import client_totals, session_table
 from sessionlab.operators.ranking import DEFAULT_K, top_k
 from sessionlab.operators.sessions import SESSION_ID
 from sessionlab.plans.report import SessionReport
-from sessionlab.plans.storage import write_table
+from sessionlab.plans.storage import stored, write_table
 from sessionlab.runtime import run_dir
 from sessionlab.sources.tables import log_records, pages
 
@@ -36,13 +36,11 @@ def log_typed_view(spark: SparkSession, folder: str) -> DataFrame:
 
 def records_ingest_to(records: DataFrame, out: str) -> DataFrame:
     """Typed accepted records by event date and the rejected rows unchanged, under ``out``."""
-    spark = records.sparkSession
     ok = parse_instant("time").isNotNull()
-    accepted = typed_view(records.where(ok))
-    write_table(accepted.withColumn("event_date", utc_date("time")), f"{out}/records",
-                partition_by=["event_date"])
+    accepted = typed_view(records.where(ok)).withColumn("event_date", utc_date("time"))
+    back = stored(accepted, f"{out}/records", ["event_date"])
     write_table(records.where(~F.coalesce(ok, F.lit(False))), f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/records").select(*LOG_FIELDS)
+    return back.select(*LOG_FIELDS)
 
 
 def records_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,7 +85,7 @@ def mobile_report(spark: SparkSession, folder: str, k: int = DEFAULT_K) -> Sessi
 def mobile_session_report(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions of the split records; the six reports derive from this stored table."""
     report = mobile_report(spark, folder)
-    return report.run().select(CLIENT, SESSION_ID, "beg_time", "end_time", "ses_len", "hits",
+    return report.run_all().select(CLIENT, SESSION_ID, "beg_time", "end_time", "ses_len", "hits",
                                "distinct_urls")
 
 

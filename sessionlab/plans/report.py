@@ -29,7 +29,7 @@ from sessionlab.operators.sessions import (
     DEFAULT_GAP_SECONDS,
     SESSION_ID,
 )
-from sessionlab.plans.storage import stored
+from sessionlab.plans.storage import stored, write_table
 from sessionlab.runtime import run_dir
 
 PREVIEW_ROWS = 100
@@ -73,10 +73,17 @@ class SessionReport:
     def run(self) -> DataFrame:
         """Compute, store and return the session table."""
         if self._sessions is None:
-            folder = self.folder or run_dir(self.spark, "session_report")
-            self._sessions = stored(self.build(), f"{folder}/sessions")
+            self.folder = self.folder or run_dir(self.spark, "session_report")
+            self._sessions = stored(self.build(), f"{self.folder}/sessions")
         return self._sessions
 
+    def run_all(self) -> DataFrame:
+        """Store the session table and, beside it, each of the six reports; return the sessions."""
+        sessions = self.run()
+        for name, report in self.reports().items():
+            write_table(report, f"{self.folder}/{name}")
+        return sessions
+
     @property
     def sessions(self) -> DataFrame:
         return self.run()

@@ -24,8 +24,12 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode
 def stored(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return the stored table, columns in order."""
     write_table(df, path, partition_by)
-    back = df.sparkSession.read.parquet(path)
-    return back.select(*df.columns)
+    return read_stored(df, path)
+
+
+def read_stored(df: DataFrame, path: str) -> DataFrame:
+    """The table written from ``df`` at ``path``; also when it has no rows and so no files."""
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def stored_in_run(spark: SparkSession, df: DataFrame, job: str, table: str,

@@ -27,6 +27,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = context.getCheckpointDir() if context is not None else None
     if current:
         return current.rstrip("/")
+    if context is None or not context.master.startswith("local") or context.master.startswith("local-cluster"):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that every node can read")
     local = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     spark.conf.set(CHECKPOINT_CONF, local)
     if context is not None:

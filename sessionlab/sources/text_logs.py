@@ -52,6 +52,18 @@ def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def read_delivered_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of :func:`read_log_folder` with ``delivered_at``, the file's modification time.
+
+    This is the input of the session job over raw lines.
+    """
+    root = folder.rstrip("/")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root).select(
+        _relative_path(F.col("path"), root).alias("log_file"), F.col("modificationTime").alias("delivered_at"))
+    lines = read_log_folder(spark, folder)
+    return lines.join(files.groupBy("log_file").agg(F.min("delivered_at").alias("delivered_at")), "log_file")
+
+
 def _relative_path(path, root: str):
     """Path below ``root`` without a gzip suffix; ``root`` may lack the URI scheme of ``path``."""
     bare_root = root.split("://", 1)[-1] if "://" in root else root

@@ -1,19 +1,10 @@
-"""Spreading inputs that arrive in fewer splits than the cluster has cores."""
+"""Raw log lines are read as they are stored, without a shuffle."""
 
 from __future__ import annotations
 
-from sessionlab.sources.tables import spread
+from sessionlab.sources.tables import log_lines
 
 
-def test_single_split_input_is_spread(spark):
-    cores = spark.sparkContext.defaultParallelism
-    one = spark.range(1000).coalesce(1)
-    spread_one = spread(one)
-    assert spread_one.rdd.getNumPartitions() == cores
-    assert sorted(r.id for r in spread_one.collect()) == list(range(1000))
-
-
-def test_input_with_enough_splits_is_left_alone(spark):
-    cores = spark.sparkContext.defaultParallelism
-    many = spark.range(0, 1000, 1, cores * 2)
-    assert spread(many) is many
+def test_reading_lines_has_no_shuffle(spark, sf0001):
+    plan = log_lines(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
