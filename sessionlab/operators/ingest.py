@@ -76,7 +76,7 @@ def earliest_copy(df: DataFrame, ids: Sequence[str] = LINE_ID, delivered: str =
 
 
 def log_hits(lines: DataFrame, fields: Sequence[str] = ("client_ip",), url: bool = True,
-             instant: bool = False, value: str = "value") -> DataFrame:
+             instant: bool = False, value: str = "value", drop_copies: bool = True) -> DataFrame:
     """Accepted, de-duplicated hits of raw log lines.
 
     Keeps lines that match the grammar and whose time parses, takes the
@@ -86,7 +86,8 @@ def log_hits(lines: DataFrame, fields: Sequence[str] = ("client_ip",), url: bool
     query) when ``url`` is set, and ``event_time`` (the instant) when
     ``instant`` is set.  The url and the seconds are computed before the
     de-duplication shuffle, so only what the job needs travels through it,
-    never the whole request line unless it is asked for.
+    never the whole request line unless it is asked for.  Without
+    ``drop_copies`` every line counts, also those that share a line id.
     """
     parse = [*dict.fromkeys(["time", *fields, *(["request"] if url else [])])]
     parsed = line_fields(lines, parse, value, keep=[*LINE_ID, DELIVERED])
@@ -99,27 +100,37 @@ def log_hits(lines: DataFrame, fields: Sequence[str] = ("client_ip",), url: bool
     parsed = parsed.withColumn("_accepted", F.col("event_time").isNotNull())
     carried = [*LINE_ID, DELIVERED, *fields, "epoch_ts", *(["url"] if url else []),
                *(["event_time"] if instant else []), "_accepted"]
-    picked = earliest_copy(parsed.select(*carried), prefer="_accepted")
+    picked = parsed.select(*carried)
+    if drop_copies:
+        picked = earliest_copy(picked, prefer="_accepted")
     return picked.where(F.col("_accepted")).drop("_accepted")
 
 
-def ingest_records(lines: DataFrame, value: str = "value") -> DataFrame:
-    """Accepted lines as the 17 text fields plus event_time, earliest delivery of each line."""
-    return _accepted_copies(lines, LOG_FIELDS, value).select(*LINE_ID, DELIVERED, *LOG_FIELDS, "event_time")
-
-
-def _accepted_copies(lines: DataFrame, fields: Sequence[str], value: str) -> DataFrame:
-    """Accepted lines (grammar and time), the earliest accepted copy of each line id.
+def classified_lines(lines: DataFrame, value: str = "value") -> DataFrame:
+    """Every line with its 17 text fields, ``event_time`` and ``reason``, from one pass of the grammar.
 
-    The acceptance test, the split and the instant come from one projection;
-    copies are resolved first (accepted ones preferred) and the rejected rows
-    are dropped after that aggregate, so the regular expression runs once.
+    ``reason`` is null for an accepted line, 'grammar' or 'time' for a rejected
+    one, whose fields are null; only rejected lines keep their ``value``.
     """
-    parsed = line_fields(lines, fields, value, keep=[*LINE_ID, DELIVERED])
+    parsed = line_fields(lines, LOG_FIELDS, value, keep=[*LINE_ID, DELIVERED, value])
     parsed = parsed.withColumn("event_time", F.when(F.col("well_formed"), parse_instant("time")))
-    parsed = parsed.withColumn("_accepted", F.col("event_time").isNotNull()).drop("well_formed")
-    picked = earliest_copy(parsed, prefer="_accepted")
-    return picked.where(F.col("_accepted")).drop("_accepted")
+    reason = (F.when(~F.coalesce("well_formed", F.lit(False)), F.lit(REASON_GRAMMAR))
+              .when(F.col("event_time").isNull(), F.lit(REASON_TIME)))
+    named = parsed.withColumn("reason", reason)
+    accepted = F.col("reason").isNull()
+    return named.select(*LINE_ID, DELIVERED, F.when(~accepted, F.col(value)).alias("value"),
+                        *[F.when(accepted, F.col(f)).alias(f) for f in LOG_FIELDS], "event_time", "reason")
+
+
+def accepted_records(classified: DataFrame) -> DataFrame:
+    """Accepted lines as the 17 text fields plus event_time, earliest delivery of each line."""
+    accepted = classified.where("reason is null").select(*LINE_ID, DELIVERED, *LOG_FIELDS, "event_time")
+    return earliest_copy(accepted).select(*accepted.columns)
+
+
+def rejects_of(classified: DataFrame) -> DataFrame:
+    """Rejected lines, copies included, with their ``reason``."""
+    return classified.where("reason is not null").select(*LINE_ID, DELIVERED, "value", "reason")
 
 
 def typed_fields() -> list[Column]:

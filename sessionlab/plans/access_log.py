@@ -22,10 +22,12 @@ from sessionlab.functions.times import parse_instant, utc_date, utc_date_of_seco
 from sessionlab.operators.ingest import (
     DELIVERED,
     LINE_ID,
+    accepted_records,
+    classified_lines,
     earliest_copy,
-    ingest_records,
     log_hits,
     rejected_lines,
+    rejects_of,
     split_lines,
     valid_lines,
 )
@@ -122,12 +124,13 @@ def ingest_counts(lines: DataFrame, records: DataFrame, quarantine: DataFrame) -
 def log_ingest_to(lines: DataFrame, out: str) -> DataFrame:
     """Ingest ``lines`` into ``out``: records by event date, quarantine and counts.
 
-    Returns the stored records table.
+    The raw lines are read and parsed once, into a table that both outputs are
+    written from.  Returns the stored records table.
     """
-    records = ingest_records(lines).withColumn("event_date", utc_date("event_time"))
-    rejects = rejected_lines(lines).select(*LINE_ID, DELIVERED, "value", "reason")
+    parsed = stored(classified_lines(lines), f"{out}/parsed")
+    records = accepted_records(parsed).withColumn("event_date", utc_date("event_time"))
     stored_records = stored(records, f"{out}/records", ["event_date"])
-    counts = ingest_counts(lines, stored_records, stored(rejects, f"{out}/quarantine"))
+    counts = ingest_counts(parsed, stored_records, stored(rejects_of(parsed), f"{out}/quarantine"))
     write_table(counts, f"{out}/counts")
     return stored_records.select(*LINE_ID, DELIVERED, *LOG_FIELDS, "event_time")
 
@@ -422,9 +425,12 @@ def session_report_of(hits: DataFrame, keys: Sequence[str] = (CLIENT,), gap: int
 
 def session_report_from_lines(lines: DataFrame, keys: Sequence[str] = (CLIENT,),
                               gap: int = DEFAULT_GAP_SECONDS, k: int = DEFAULT_K,
-                              folder: str | None = None) -> SessionReport:
-    """The session job over raw lines: one scan, one stored session table, six reports."""
-    hits = log_hits(lines, list(keys))
+                              folder: str | None = None, drop_copies: bool = True) -> SessionReport:
+    """The session job over raw lines: one scan, one stored session table, six reports.
+
+    Lines with equal ``log_file`` and ``line_no`` count once unless ``drop_copies`` is off.
+    """
+    hits = log_hits(lines, list(keys), drop_copies=drop_copies)
     return session_report_of(hits, keys, gap, k, folder)
 
 
