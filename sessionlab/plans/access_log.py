@@ -12,6 +12,7 @@ seconds after the previous one; hits in the same second share a session.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from sessionlab.functions.agents import ua_family
 from sessionlab.functions.grammar import LOG_FIELDS, is_well_formed, token
 from sessionlab.functions.times import parse_instant, utc_date, utc_date_of_seconds
+from sessionlab.functions.urls import is_static_asset
 from sessionlab.operators.ingest import (
     DELIVERED,
     LINE_ID,
@@ -54,6 +56,7 @@ from sessionlab.plans.report import PREVIEW_ROWS, SessionReport
 from sessionlab.plans.storage import stored, stored_in_run, write_table
 from sessionlab.runtime import run_dir
 from sessionlab.sources.tables import log_lines
+from sessionlab.sources.text_logs import read_delivered_logs
 
 CLIENT = "client_ip"
 HIT_ORDER = ("event_time", "log_file", "line_no")
@@ -442,6 +445,37 @@ def session_report(spark: SparkSession, folder: str, keys: Sequence[str] = (CLIE
                                "distinct_urls")
 
 
+def text_log_session_report(spark: SparkSession, path: str) -> DataFrame:
+    """The whole job over a folder of plain and gzip text logs; every line of a file counts."""
+    report = session_report_from_lines(read_delivered_logs(spark, path), drop_copies=False)
+    return report.run_all().select(*SESSION_KEY, "beg_time", "end_time", "ses_len", "hits", "distinct_urls")
+
+
+def session_reports(spark: SparkSession, folder: str, k: int = DEFAULT_K) -> DataFrame:
+    """Six reports of the session job as rows of one table, from one scan of the log.
+
+    ``report`` names them: ``top_urls``, ``lengths``, ``mean_length``,
+    ``client_means``, ``top_lengths`` and ``top_clients``.  ``value`` is the
+    measure; ``rank`` is set in the top-k reports; what a report has no value for
+    is null.
+    """
+    sessions = session_report_from_lines(log_lines(spark, folder), k=k).run()
+    bounds = [*SESSION_KEY, "beg_time", "end_time"]
+    totals = client_totals(sessions, [CLIENT])
+    reports = {
+        "top_urls": top_k(sessions.select(*bounds, F.col("distinct_urls").alias("value")), "value", SESSION_KEY, k),
+        "lengths": sessions.select(*bounds, F.col("ses_len").alias("value")),
+        "mean_length": overall_mean(sessions).select(F.col("avg_ses_len").alias("value")),
+        "client_means": client_means(sessions, [CLIENT]).withColumnRenamed("avg_ses_len", "value"),
+        "top_lengths": top_k(sessions.select(*bounds, F.col("ses_len").alias("value")), "value", SESSION_KEY, k),
+        "top_clients": top_k(totals.withColumnRenamed("total_ses_len", "value"), "value", [CLIENT], k),
+    }
+    types = {"rank": "int", CLIENT: "string", SESSION_ID: "long", "beg_time": "long", "end_time": "long", "value": "double"}
+    rows = [df.select(F.lit(name).alias("report"), *[
+        (F.col(c) if c in df.columns else F.lit(None)).cast(t).alias(c) for c, t in types.items()]) for name, df in reports.items()]
+    return reduce(DataFrame.unionByName, rows)
+
+
 # ---- engagement reports -------------------------------------------------------------------
 
 # Upper bounds (exclusive) of the session-length classes in seconds; the last class is open.
@@ -498,6 +532,26 @@ def session_exit_pages(spark: SparkSession, folder: str, k: int = DEFAULT_K) ->
     return top_k(pages, "sessions", ["url"], k)
 
 
+def page_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """How often visitors go from one page to the next within a session.
+
+    Sessions are formed from all hits; hits without a URL or for a static asset are
+    then passed over.  Per pair of pages: ``steps``, the ``sessions`` they occur in,
+    and their ``share`` of all steps that leave ``from_url``.
+    """
+    hits = client_hits(spark, folder, [CLIENT], instant=True)
+    labels = label_seconds(second_counts(hits, [CLIENT]), [CLIENT])
+    pages = label_hits(hits, labels, [CLIENT]).where(~is_static_asset("url")).select(
+        CLIENT, F.col(SESSION_ID).alias("visit"), EPOCH, *HIT_ORDER, "url")
+    steps = hit_sequence(pages, [CLIENT, "visit"], HIT_ORDER, previous_of="url").where("previous_url is not null")
+    pairs = (steps.groupBy(F.col("previous_url").alias("from_url"), F.col("url").alias("to_url"), CLIENT, "visit")
+             .agg(F.count(F.lit(1)).alias("steps"))
+             .groupBy("from_url", "to_url").agg(F.sum("steps").alias("steps"), F.count(F.lit(1)).alias("sessions")))
+    leaving = pairs.groupBy("from_url").agg(F.sum("steps").alias("_all"))
+    return pairs.join(leaving, "from_url").select(
+        "from_url", "to_url", "steps", "sessions", (F.col("steps") / F.col("_all")).alias("share"))
+
+
 def hourly_active_clients(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC hour: clients with a session open in it, open sessions, and sessions starting.
 

@@ -329,3 +329,27 @@ FROM (SELECT client_ip, count(*) AS hits, count(DISTINCT client_port) AS ports,
                                  ELSE 'Other' END) AS ua_families
       FROM hits GROUP BY client_ip) m
 JOIN (SELECT client_ip, count(*) AS sessions FROM sessions GROUP BY client_ip) s USING (client_ip)""")
+
+PAGE_TRANSITIONS_SQL = _with(HITS_CTE + _sessions_cte(), """,
+pages AS (
+    SELECT *, lag(url) OVER (PARTITION BY client_ip, user_session_id ORDER BY event_time, log_file, line_no) AS from_url
+    FROM labelled WHERE url IS NOT NULL AND NOT regexp_matches(lower(url), '[.](jpg|css|js|png)$')
+)
+SELECT from_url, url AS to_url, count(*) AS steps, count(DISTINCT (client_ip, user_session_id)) AS sessions,
+       count(*) / sum(count(*)) OVER (PARTITION BY from_url) AS share
+FROM pages WHERE from_url IS NOT NULL GROUP BY from_url, url""")
+
+SESSION_REPORTS_SQL = _with(SESSIONS_CTE, """,
+clients AS (SELECT client_ip, avg(ses_len) AS mean, sum(ses_len) AS total FROM sessions GROUP BY client_ip),
+rows AS (
+    SELECT 'top_urls' AS report, row_number() OVER (ORDER BY distinct_urls DESC, client_ip, user_session_id) AS rank,
+           client_ip, user_session_id, beg_time, end_time, distinct_urls AS value FROM sessions
+    UNION ALL SELECT 'top_lengths', row_number() OVER (ORDER BY ses_len DESC, client_ip, user_session_id),
+           client_ip, user_session_id, beg_time, end_time, ses_len FROM sessions
+    UNION ALL SELECT 'top_clients', row_number() OVER (ORDER BY total DESC, client_ip), client_ip, NULL, NULL, NULL, total FROM clients
+    UNION ALL SELECT 'lengths', NULL, client_ip, user_session_id, beg_time, end_time, ses_len FROM sessions
+    UNION ALL SELECT 'client_means', NULL, client_ip, NULL, NULL, NULL, mean FROM clients
+    UNION ALL SELECT 'mean_length', NULL, NULL, NULL, NULL, NULL, avg(ses_len) FROM sessions
+)
+SELECT report, rank::INTEGER AS rank, client_ip, user_session_id, beg_time, end_time, value::DOUBLE AS value
+FROM rows WHERE rank IS NULL OR rank <= 10""")

@@ -44,6 +44,8 @@ CASES = [
     ("sessionize_by_ip_port_agent", sql.SESSIONIZE_BY_IP_PORT_AGENT_SQL),
     ("sessionize_custom_gap", sql.SESSIONIZE_CUSTOM_GAP_SQL),
     ("session_report", sql.SESSION_REPORT_SQL),
+    ("session_reports", sql.SESSION_REPORTS_SQL),
+    ("page_transitions", sql.PAGE_TRANSITIONS_SQL),
     ("session_length_distribution", sql.SESSION_LENGTH_DISTRIBUTION_SQL),
     ("session_entry_pages", sql.SESSION_ENTRY_PAGES_SQL),
     ("session_exit_pages", sql.SESSION_EXIT_PAGES_SQL),
