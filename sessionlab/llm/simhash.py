@@ -135,5 +135,5 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> D
     groups = near_duplicates(docs, shingle_words)
     chosen = (groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("first"))
               .select(F.col("first.doc_id").alias("kept_id"), F.col("first.text_hash").alias("kept_hash")).distinct())
-    kept = docs.join(chosen, docs["doc_id"].eqNullSafe(F.col("kept_id")) & (F.xxhash64(docs["text"]) == F.col("kept_hash")), "left_semi")
+    kept = docs.join(chosen, docs["doc_id"].eqNullSafe(chosen["kept_id"]) & (F.xxhash64(docs["text"]) == chosen["kept_hash"]), "left_semi")
     return kept.dropDuplicates(["doc_id", "text"])
