@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +34,9 @@ ROWS_AT_ONCE = 2048
 # How byte-level vocabularies split text before merging: contractions, letters,
 # digits, other characters, white space.
 PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
+# The encoder's pattern engine fails on white space of about a million characters.
+LONG_SPACE = 100_000
+LONG_SPACES = regex.compile(rf"(?<!\p{{White_Space}})\p{{White_Space}}{{{LONG_SPACE},}}+")
 
 PIECES = T.StructType([
     T.StructField("doc_id", T.LongType()), T.StructField("start", T.LongType()), T.StructField("length", T.LongType()),
@@ -55,6 +59,19 @@ def byte_tokenizer(definition: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+def token_ids(encoder: tiktoken.Encoding, text: str) -> np.ndarray:
+    """The ids of a whole text of any length, special tokens included.
+
+    The last character of a white-space run belongs to the word after it.  A very
+    long run is cut before that character and encoded by itself, to the same ids.
+    """
+    cuts = [0]
+    if len(text) > LONG_SPACE:
+        cuts += [at for run in LONG_SPACES.finditer(text) if run.end() < len(text) for at in (run.start(), run.end() - 1)]
+    parts = [encoder.encode_to_numpy(text[a:b], allowed_special="all") for a, b in zip(cuts, [*cuts[1:], len(text)])]
+    return np.concatenate(parts) if len(parts) > 1 else parts[0]
+
+
 class SquaresPacker:
     """Open sequences by fill level, and the pieces of the sequences that are complete."""
 
@@ -141,7 +158,7 @@ def pack(docs: DataFrame, tokenizer_definition: str, sequence_tokens: int = SEQU
             if packer is None and batch.num_rows:
                 packer = SquaresPacker(sequence_tokens, batch["task"][0].as_py() << 40)
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = encoder.encode_to_numpy(text.as_py() or "", allowed_special="all")
+                ids = token_ids(encoder, text.as_py() or "")
                 packer.add(doc_id.as_py(), ids.astype("<u4").tobytes() + end)
                 if len(packer.done) >= ROWS_AT_ONCE:
                     yield packer.take()
