@@ -108,10 +108,11 @@ def links(marks: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """Component of every document: ``doc_id, text_hash, fingerprint, component_id``.
+    """Component of every document: ``doc_id, text_hash, fingerprint, root, component_id``.
 
-    ``component_id`` is the smallest ``doc_id`` reachable over links, the
-    document's own included.  One row is returned per input row.  Null and blank
+    ``root`` is a fingerprint that only this group has.  ``component_id`` is the
+    smallest ``doc_id`` reachable over links, the document's own included; groups
+    share it where documents share an id or have none.  One row is returned per input row.  Null and blank
     texts have fingerprint 0 and link like any other; a null ``doc_id`` gets its
     group's smallest id, or null if the group has none.  Other columns of
     ``docs`` are ignored, whatever their names.
@@ -123,8 +124,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
                .join(roots, F.col("fingerprint") == F.col("node"), "left")
                .select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")))
     least = classes.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = classes.join(least, "root").select("fingerprint", "component_id")
-    return marks.join(named, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component_id")
+    named = classes.join(least, "root").select("fingerprint", "root", "component_id")
+    return marks.join(named, "fingerprint").select("doc_id", "text_hash", "fingerprint", "root", "component_id")
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -133,7 +134,7 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> D
     Of rows that share that id, the one with the least text hash stays, once.
     """
     groups = near_duplicates(docs, shingle_words)
-    chosen = (groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("first"))
+    chosen = (groups.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("first"))
               .select(F.col("first.doc_id").alias("kept_id"), F.col("first.text_hash").alias("kept_hash")).distinct())
     kept = docs.join(chosen, docs["doc_id"].eqNullSafe(chosen["kept_id"]) & (F.xxhash64(docs["text"]) == chosen["kept_hash"]), "left_semi")
     return kept.dropDuplicates(["doc_id", "text"])
