@@ -47,9 +47,17 @@ BASE_RULES = (
     SecretRule("access", r"AKIA[A-Z0-9]{16,}+"),
     SecretRule("hex", r"(?<![0-9a-f])[0-9a-f]{24,}+"),
 )
+# A private key in text armour reaches to its END line.  If that is missing, it
+# takes the header fields and base64 lines that follow, the last of which may be short.
+_GAP = r"(?:\\[nrt]|[\s\p{Punct}&&[^-]])"
+_ARMOURED_KEY = (
+    r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY(?: BLOCK)?-----"
+    r"(?:(?:[^-]++|-(?!----(?:BEGIN|END) ))*+-----END [A-Z ]{0,40}PRIVATE KEY(?: BLOCK)?-----"
+    rf"|(?:(?:{_GAP}++[A-Za-z-]++:[^\r\n\\]*+)*+(?:{_GAP}*+[A-Za-z0-9+/=]{{16,}}+)++"
+    rf"(?:{_GAP}*+[A-Za-z0-9+/]{{1,15}}+(?:=++|(?![^\r\n\\\"'])))?+)?+)")
 # Private keys in text armour, signed web tokens, code-host tokens.
 MORE_RULES = (
-    SecretRule("private_key", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"),
+    SecretRule("private_key", _ARMOURED_KEY, version=2),
     SecretRule("web_token", r"eyJ[A-Za-z0-9_-]{10,}+\.eyJ[A-Za-z0-9_-]{10,}+\.[A-Za-z0-9_-]++"),
     SecretRule("code_host", r"gh[pousr]_[A-Za-z0-9]{36,}+"),
 )
