@@ -8,7 +8,9 @@ are candidates and are compared by the cosine of their original values.
 The number of vectors sets the substring length, so that buckets keep about the
 same size, and from it follows the number of tables that finds a pair at the
 threshold with probability ``RECALL``; closer pairs are found more surely.  More
-bits than dimensions come from further rotations.
+bits than dimensions come from further rotations.  Vectors of each length have
+rotations and tables of their own; where no label has more than ``BUCKET`` of a
+length, all of them are compared.
 
 Equal vectors are compared once.  A bucket with more than ``BLOCK`` vectors is
 dealt into blocks and each pair of blocks is a unit of work of its own.
@@ -54,6 +56,17 @@ def table_layout(vectors: int, threshold: float = THRESHOLD, recall: float = REC
     return bits, math.ceil(math.log(1 - recall) / math.log(1 - clean))
 
 
+def _rotations(points: DataFrame, length: int, most: int, threshold: float) -> tuple[int, int, np.ndarray]:
+    """Substring length, number of tables and rotations for the vectors of one length, ``most`` under one label."""
+    if most <= BUCKET:
+        return 0, 1, np.empty((length, 0))
+    bits, tables = table_layout(most, threshold)
+    sample = points.where(F.col("length") == length).orderBy(F.xxhash64("vector")).select("vector").limit(SAMPLE).toArrow()["vector"]
+    known = _unit(_matrix(sample.combine_chunks()))
+    turns = [learn_rotation(known, seed) for seed in range(math.ceil(bits * tables / length))]
+    return bits, tables, np.hstack(turns)[:, :bits * tables]
+
+
 def _matrix(column: pa.Array) -> np.ndarray:
     return np.asarray(column.flatten(), float).reshape(len(column), -1) if len(column) else np.empty((0, 1))
 
@@ -130,12 +143,12 @@ def _compare(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa
 
 
 def similar_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Links and components of all vectors (``vec_id, embedding, label``) with equal labels.
+    """Links and components of all vectors (``vec_id, embedding, label``) with equal labels and lengths.
 
     Returns ``vec_id, n_links`` (other vectors at cosine ``threshold`` or more),
     ``component_id`` (smallest id reachable) and ``kept`` (it is the smallest), one row
     per input row.  A vector links with nothing if it or its label is null, if it is
-    zero, holds a null, NaN or infinity, or has another length than most.
+    zero, or holds a null, NaN or infinity.
     """
     spark = vectors.sparkSession
     folder = run_dir(spark, "vectors")
@@ -150,26 +163,25 @@ def similar_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFra
     classes = stored(named.groupBy("h1", "h2").agg(
         F.min("vec_id").alias("first"), F.count("*").alias("times"), F.first("label").alias("label"), F.first("vector").alias("vector"))
         .withColumn("class", F.monotonically_increasing_id()), f"{folder}/classes")
-    length = classes.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    dimensions = length["n"] if length else 1
-    points = classes.where(F.size("vector") == dimensions)
-    most = points.groupBy("label").count().agg(F.max("count")).first()[0] or 0
-    bits, tables = table_layout(most, threshold)
-    sample = points.orderBy(F.xxhash64("vector")).select("vector").limit(SAMPLE).toArrow()["vector"].combine_chunks()
-    known = _unit(_matrix(sample)) if len(sample) else np.empty((0, dimensions))
-    turns = np.hstack([learn_rotation(known, seed) for seed in range(math.ceil(bits * tables / dimensions))])[:, :bits * tables]
+    points = classes.select("class", "label", F.size("vector").alias("length"), "times", "vector")
+    most = points.groupBy("label", "length").count().groupBy("length").agg(F.max("count").alias("most")).collect()
+    rotations = {r["length"]: _rotations(points, r["length"], r["most"], threshold) for r in most}
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights = 1 << np.arange(bits)
         for batch in batches:
-            signs = (_unit(_matrix(batch["vector"])) @ turns >= 0).reshape(batch.num_rows, tables, bits) if batch.num_rows else np.empty((0, tables, bits))
-            codes = pa.array(list((signs @ weights).astype(np.int32)), pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([*batch.columns, codes], [*batch.schema.names, "codes"])
-
-    narrow = points.select("class", "label", "times", "vector")
-    coded = stored(narrow.mapInArrow(encode, narrow.withColumn("codes", F.array().cast("array<int>")).schema), f"{folder}/codes")
-    bucket = ["label", "table", "key"]
-    full = (coded.select("label", F.posexplode("codes").alias("table", "key")).groupBy(*bucket).agg(F.count("*").alias("n"))
+            lengths = batch["length"].to_numpy()
+            codes = np.empty(len(lengths), object)
+            for length in np.unique(lengths).tolist():
+                bits, tables, turns = rotations[length]
+                rows = np.flatnonzero(lengths == length)
+                signs = (_unit(_matrix(batch["vector"].take(pa.array(rows)))) @ turns >= 0).reshape(len(rows), tables, bits)
+                for row, code in zip(rows.tolist(), (signs @ (1 << np.arange(bits))).astype(np.int32)):
+                    codes[row] = code
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(codes.tolist(), pa.list_(pa.int32()))], [*batch.schema.names, "codes"])
+
+    coded = stored(points.mapInArrow(encode, points.withColumn("codes", F.array().cast("array<int>")).schema), f"{folder}/codes")
+    bucket = ["label", "length", "table", "key"]
+    full = (coded.select("label", "length", F.posexplode("codes").alias("table", "key")).groupBy(*bucket).agg(F.count("*").alias("n"))
             .where("n > 1").withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int")))
     placed = coded.select("*", F.posexplode("codes").alias("table", "key")).join(full, bucket)
     own = F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int")
