@@ -7,12 +7,14 @@ bounded sample of labelled documents; a part of the sample calibrates the
 softmax's temperature, after which predictions more likely wrong than right are
 rejected.
 
-Prediction folds both layers into one table of class scores per n-gram, so a
-document costs one lookup per n-gram, over its whole text, in bounded blocks.
+Prediction folds both layers into one table of class scores per n-gram if there
+are few languages, and else sums embeddings first, so a document costs one short
+lookup per n-gram, over its whole text, in bounded blocks.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,7 +29,7 @@ BUCKETS = 1 << 14
 DIMENSIONS = 16
 SAMPLE_PER_LANGUAGE = 500
 SAMPLE_DOCUMENTS = 4_000
-MOST_LANGUAGES = 200
+LEAST_PER_LANGUAGE = 20
 SAMPLE_CHARS = 20_000
 SNIPPETS = 3
 EPOCHS = 12
@@ -35,6 +37,7 @@ BATCH = 64
 RATE = 0.5
 LEAST_CHANCE = 0.5
 BYTES_AT_ONCE = 1 << 20
+CHANCES_AT_ONCE = 1 << 20
 
 # ASCII letters in lower case; other ASCII characters act as one separator.
 FOLD = np.array([ord(chr(b).lower()) if b > 127 or chr(b).isalpha() else 32 for b in range(128)] + list(range(128, 256)), np.uint8)
@@ -64,27 +67,42 @@ def _softmax(x: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``scores``: class scores per bucket, temperature applied; ``threshold``: least accepted probability."""
+    """``scores`` per bucket, temperature applied, times ``linear`` (if any) are class scores.
+
+    ``threshold`` is the least accepted probability.
+    """
 
     languages: list[str]
     scores: np.ndarray
     bias: np.ndarray
     threshold: float
+    linear: np.ndarray | None = None
 
     def probabilities(self, texts: list[str]) -> np.ndarray:
         """Class probabilities of whole texts, one row each."""
-        sums = np.zeros((len(texts), len(self.languages)))
+        width = self.scores.shape[1]
+        sums = np.zeros((len(texts), width))
         grams = np.zeros(len(texts))
         for first, last, data, bounds in _blocks(texts):
             for n in NGRAMS:
                 starts, ends = bounds[:-1], np.maximum(bounds[1:] - n + 1, bounds[:-1])
                 full = np.flatnonzero(ends > starts)
                 if len(full):
-                    found = np.vstack([self.scores[gram_buckets(data, n)], np.zeros((n, len(self.languages)))])
+                    found = np.vstack([self.scores[gram_buckets(data, n)], np.zeros((n, width))])
                     cuts = np.column_stack([starts[full], ends[full]]).ravel()
                     sums[first + full] += np.add.reduceat(found, cuts, axis=0)[::2]
                     grams[first + full] += (ends - starts)[full]
-        return _softmax(sums / np.maximum(grams, 1)[:, None] + self.bias)
+        mean = sums / np.maximum(grams, 1)[:, None]
+        return _softmax((mean if self.linear is None else mean @ self.linear) + self.bias)
+
+    def likeliest(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The most probable class of each text and its probability."""
+        best, chance = np.zeros(len(texts), int), np.zeros(len(texts))
+        step = max(CHANCES_AT_ONCE // len(self.languages), 1)
+        for at in range(0, len(texts), step):
+            found = self.probabilities(texts[at:at + step])
+            best[at:at + step], chance[at:at + step] = found.argmax(axis=1), found.max(axis=1)
+        return best, chance
 
 
 def _blocks(texts: list[str]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -111,14 +129,19 @@ def _joined(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def train(texts: list[str], languages: list[str], seed: int = 0) -> LanguageModel:
-    """Fit on the given texts; a fifth of them, by turns, only calibrates."""
+    """Fit on the given texts; every fifth of each language only calibrates."""
     names = sorted(set(languages))
     if not names:
         return LanguageModel([UNDETERMINED], np.zeros((BUCKETS, 1)), np.zeros(1), 0.0)
     rng = np.random.default_rng(seed)
     index = {name: i for i, name in enumerate(names)}
-    fitted = [i for i in range(len(texts)) if i % 5 or len(texts) < 50]
-    held = [i for i in range(len(texts)) if not i % 5]
+    seen: Counter[str] = Counter()
+    turns = []
+    for name in languages:
+        seen[name] += 1
+        turns.append(seen[name])
+    fitted = [i for i, turn in enumerate(turns) if turn % 5 or len(texts) < 50]
+    held = [i for i, turn in enumerate(turns) if not turn % 5] or fitted
     examples, classes = [], []
     for i in fitted:
         examples.append(texts[i])
@@ -148,7 +171,10 @@ def train(texts: list[str], languages: list[str], seed: int = 0) -> LanguageMode
             linear -= rate * 20 * mean.T @ error
             embedding -= rate * 2000 * back
             bias -= rate * error.sum(axis=0)
-    model = LanguageModel(names, (embedding @ linear).astype(np.float64), bias.astype(np.float64), 0.0)
+    if len(names) <= DIMENSIONS:
+        model = LanguageModel(names, (embedding @ linear).astype(np.float64), bias.astype(np.float64), 0.0)
+    else:
+        model = LanguageModel(names, embedding.astype(np.float64), bias.astype(np.float64), 0.0, linear.astype(np.float64))
     return _calibrated(model, [texts[i] for i in held], np.array([index[languages[i]] for i in held]))
 
 
@@ -160,26 +186,28 @@ def _calibrated(model: LanguageModel, texts: list[str], y: np.ndarray) -> Langua
     logits = np.log(model.probabilities(texts).clip(1e-300))
     loss = {k: -np.log(_softmax(logits * k)[np.arange(len(y)), y].clip(1e-12)).mean() for k in np.geomspace(0.1, 10, 41)}
     k = min(loss, key=loss.get)
-    return LanguageModel(model.languages, model.scores * k, model.bias * k, LEAST_CHANCE)
+    return LanguageModel(model.languages, model.scores * k, model.bias * k, LEAST_CHANCE, model.linear)
 
 
 def train_on(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
-    """Fit on about ``per_language`` documents of each language of ``labelled`` (``text, lang``).
+    """Fit on about ``per_language`` texts of each language of ``labelled`` (``text, lang``).
 
-    The sample is drawn by a hash of the text, so reruns agree.  It holds
-    4,000 documents at most, in the 200 most frequent languages;
-    a passage of up to 20,000 characters from the middle of a longer document is used.
+    All languages are learned.  The sample is drawn by a hash of the text.  It has about 4,000 texts,
+    or 20 of each language if that is more; a passage of up to 20,000 characters,
+    fewer in a larger sample, from the middle of a longer text is used.
     """
+    order = F.xxhash64("text", F.lit("sample"))
     known = labelled.where("lang is not null and text is not null").select("text", "lang")
-    counts = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.count("*").alias("n"))
-              .orderBy(F.desc("n"), "lang").limit(MOST_LANGUAGES).collect()}
+    counts = known.groupBy("lang").agg(F.count("*").alias("n")).collect()
     if not counts:
         return train([], [])
-    per_language = min(per_language, SAMPLE_DOCUMENTS // len(counts))
-    share = F.create_map(*[F.lit(v) for lang, n in counts.items() for v in (lang, min(1.0, per_language / n))])
-    drawn = F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1 << 30)) < F.try_element_at(share, F.col("lang")) * (1 << 30)
-    start = F.greatest(F.lit(1), ((F.length("text") - SAMPLE_CHARS) / 2).cast("int"))
-    rows = (known.where(drawn).select(F.substring(F.col("text"), start, F.lit(SAMPLE_CHARS)).alias("text"), "lang")
+    per_language = min(per_language, max(SAMPLE_DOCUMENTS // len(counts), LEAST_PER_LANGUAGE))
+    chars = min(SAMPLE_CHARS, SAMPLE_CHARS * SAMPLE_DOCUMENTS // (per_language * len(counts)))
+    shares = labelled.sparkSession.createDataFrame(
+        [(r["lang"], int(min(1.0, per_language / r["n"]) * (1 << 30))) for r in counts], "lang string, share long")
+    start = F.greatest(F.lit(1), ((F.length("text") - chars) / 2).cast("int"))
+    rows = (known.withColumn("order", order).join(F.broadcast(shares), "lang").where(F.pmod("order", F.lit(1 << 30)) < F.col("share"))
+            .select(F.substring(F.col("text"), start, F.lit(chars)).alias("text"), "lang")
             .limit(per_language * len(counts)).toArrow().sort_by([("lang", "ascending"), ("text", "ascending")]))
     return train(rows["text"].to_pylist(), rows["lang"].to_pylist())
 
@@ -202,10 +230,9 @@ def identify(docs: DataFrame, model: LanguageModel, carry: tuple[str, ...] = ("d
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch["lang_text"].to_pylist()
-            chance = model.probabilities([t or "" for t in texts])
+            best, chance = model.likeliest([t or "" for t in texts])
             lettered = np.array([t is not None and any(map(str.isalpha, t)) for t in texts], bool)
-            best = chance.argmax(axis=1) if len(texts) else np.zeros(0, int)
-            score = np.where(lettered, chance.max(axis=1, initial=0.0), 0.0).clip(0, 1)
+            score = np.where(lettered, chance, 0.0).clip(0, 1)
             named = pa.array([names[b] if ok else UNDETERMINED for b, ok in zip(best, lettered)], pa.string())
             kept = [batch[c] for c in carry]
             yield pa.RecordBatch.from_arrays(
