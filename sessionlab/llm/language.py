@@ -20,7 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
@@ -190,25 +190,29 @@ def _calibrated(model: LanguageModel, texts: list[str], y: np.ndarray) -> Langua
 
 
 def train_on(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
-    """Fit on about ``per_language`` texts of each language of ``labelled`` (``text, lang``).
+    """Fit on up to ``per_language`` different texts of each language of ``labelled`` (``text, lang``).
 
-    All languages are learned.  The sample is drawn by a hash of the text.  It has about 4,000 texts,
+    All languages are learned.  The sample holds the texts with the least hashes,
+    each once, so reruns agree and copies take no room.  It has about 4,000 texts,
     or 20 of each language if that is more; a passage of up to 20,000 characters,
     fewer in a larger sample, from the middle of a longer text is used.
     """
     order = F.xxhash64("text", F.lit("sample"))
     known = labelled.where("lang is not null and text is not null").select("text", "lang")
-    counts = known.groupBy("lang").agg(F.count("*").alias("n")).collect()
+    counts = known.groupBy("lang").agg(F.approx_count_distinct(order).alias("n")).collect()
     if not counts:
         return train([], [])
     per_language = min(per_language, max(SAMPLE_DOCUMENTS // len(counts), LEAST_PER_LANGUAGE))
     chars = min(SAMPLE_CHARS, SAMPLE_CHARS * SAMPLE_DOCUMENTS // (per_language * len(counts)))
+    # Twice the texts needed are drawn, so that enough are left where the count is too high.
     shares = labelled.sparkSession.createDataFrame(
-        [(r["lang"], int(min(1.0, per_language / r["n"]) * (1 << 30))) for r in counts], "lang string, share long")
+        [(r["lang"], int(min(1.0, 2 * per_language / max(r["n"], 1)) * (1 << 30))) for r in counts], "lang string, share long")
     start = F.greatest(F.lit(1), ((F.length("text") - chars) / 2).cast("int"))
-    rows = (known.withColumn("order", order).join(F.broadcast(shares), "lang").where(F.pmod("order", F.lit(1 << 30)) < F.col("share"))
-            .select(F.substring(F.col("text"), start, F.lit(chars)).alias("text"), "lang")
-            .limit(per_language * len(counts)).toArrow().sort_by([("lang", "ascending"), ("text", "ascending")]))
+    drawn = (known.withColumn("order", order).join(F.broadcast(shares), "lang").where(F.pmod("order", F.lit(1 << 30)) < F.col("share"))
+             .select("lang", "order", F.substring(F.col("text"), start, F.lit(chars)).alias("text")).distinct())
+    first = Window.partitionBy("lang").orderBy(F.pmod("order", F.lit(1 << 30)), "order", "text")
+    rows = (drawn.withColumn("place", F.row_number().over(first)).where(F.col("place") <= per_language)
+            .select("text", "lang").toArrow().sort_by([("lang", "ascending"), ("text", "ascending")]))
     return train(rows["text"].to_pylist(), rows["lang"].to_pylist())
 
 
