@@ -22,8 +22,10 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_instant(text: Column | str) -> Column:
-    """The UTC instant an ISO-8601 text denotes, or null when it is not one."""
-    return F.try_to_timestamp(_col(text), F.lit(ISO_INSTANT_FORMAT))
+    """The instant an ISO-8601 text in UTC denotes, or null when it is not one or has another offset."""
+    c = _col(text)
+    utc = c.endswith("Z") | c.endswith("+00:00") | c.endswith("-00:00")
+    return F.when(utc, F.try_to_timestamp(c, F.lit(ISO_INSTANT_FORMAT)))
 
 
 def epoch_seconds(instant: Column | str) -> Column:

@@ -18,7 +18,7 @@ from sessionlab.runtime import run_dir
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Components of the graph with the edges ``links`` (columns ``a``, ``b``, longs).
+    """Components of the graph with the edges ``links`` (columns ``a``, ``b``, of one sortable type).
 
     Returns ``node, root`` for every linked node, ``root`` being the least node
     reachable.  Self-links, repeated links and null ends are ignored; an empty

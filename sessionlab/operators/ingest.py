@@ -21,6 +21,7 @@ from sessionlab.functions.grammar import LOG_FIELDS, is_well_formed, line_fields
 from sessionlab.functions.numbers import to_double, to_int, to_long
 from sessionlab.functions.times import epoch_seconds, parse_instant
 from sessionlab.functions.urls import request_url
+from sessionlab.plans.storage import stored_in_run
 
 LINE_ID = ("log_file", "line_no")
 DELIVERED = "delivered_at"
@@ -87,7 +88,9 @@ def log_hits(lines: DataFrame, fields: Sequence[str] = ("client_ip",), url: bool
     ``instant`` is set.  The url and the seconds are computed before the
     de-duplication shuffle, so only what the job needs travels through it,
     never the whole request line unless it is asked for.  Without
-    ``drop_copies`` every line counts, also those that share a line id.
+    ``drop_copies`` every line counts, also those that share a line id; the parsed
+    lines are then written to the shared folder, since a filter on them would
+    otherwise be planned below the parsing and repeat it.
     """
     parse = [*dict.fromkeys(["time", *fields, *(["request"] if url else [])])]
     parsed = line_fields(lines, parse, value, keep=[*LINE_ID, DELIVERED])
@@ -103,6 +106,8 @@ def log_hits(lines: DataFrame, fields: Sequence[str] = ("client_ip",), url: bool
     picked = parsed.select(*carried)
     if drop_copies:
         picked = earliest_copy(picked, prefer="_accepted")
+    else:
+        picked = stored_in_run(lines.sparkSession, picked, "log_hits", "lines")
     return picked.where(F.col("_accepted")).drop("_accepted")
 
 

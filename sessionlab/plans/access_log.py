@@ -56,7 +56,7 @@ from sessionlab.plans.report import PREVIEW_ROWS, SessionReport
 from sessionlab.plans.storage import stored, stored_in_run, write_table
 from sessionlab.runtime import run_dir
 from sessionlab.sources.tables import log_lines
-from sessionlab.sources.text_logs import read_delivered_logs
+from sessionlab.sources.text_logs import read_log_lines
 
 CLIENT = "client_ip"
 HIT_ORDER = ("event_time", "log_file", "line_no")
@@ -445,21 +445,32 @@ def session_report(spark: SparkSession, folder: str, keys: Sequence[str] = (CLIE
                                "distinct_urls")
 
 
-def text_log_session_report(spark: SparkSession, path: str) -> DataFrame:
-    """The whole job over a folder of plain and gzip text logs; every line of a file counts."""
-    report = session_report_from_lines(read_delivered_logs(spark, path), drop_copies=False)
-    return report.run_all().select(*SESSION_KEY, "beg_time", "end_time", "ses_len", "hits", "distinct_urls")
+def text_log_session_report(spark: SparkSession, path: str, k: int = DEFAULT_K) -> DataFrame:
+    """The whole job over a folder of plain and gzip text logs; every line of a file counts.
+
+    Returns the stored session table; the rows of :func:`report_rows` are stored beside
+    it, one folder per report.
+    """
+    lines = read_log_lines(spark, path).withColumn("line_no", F.lit(None).cast("long"))
+    report = session_report_from_lines(lines, k=k, drop_copies=False)
+    sessions = report.run()
+    write_table(report_rows(sessions, k), f"{report.folder}/reports", ["report"])
+    return sessions.select(*SESSION_KEY, "beg_time", "end_time", "ses_len", "hits", "distinct_urls")
 
 
 def session_reports(spark: SparkSession, folder: str, k: int = DEFAULT_K) -> DataFrame:
-    """Six reports of the session job as rows of one table, from one scan of the log.
+    """Six reports of the session job as rows of one table, from one scan of the log."""
+    return report_rows(session_report_from_lines(log_lines(spark, folder), k=k).run(), k)
+
+
+def report_rows(sessions: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+    """Six reports over a session table as rows of one table.
 
     ``report`` names them: ``top_urls``, ``lengths``, ``mean_length``,
     ``client_means``, ``top_lengths`` and ``top_clients``.  ``value`` is the
     measure; ``rank`` is set in the top-k reports; what a report has no value for
     is null.
     """
-    sessions = session_report_from_lines(log_lines(spark, folder), k=k).run()
     bounds = [*SESSION_KEY, "beg_time", "end_time"]
     totals = client_totals(sessions, [CLIENT])
     reports = {

@@ -8,66 +8,73 @@ per-file sort: each row gets its file and block start from the hidden
 which counts rows of one task consecutively.  A small aggregate gives each
 (file, block) its line count, a per-file running sum over blocks gives each
 block its first line number, and a join adds it back.  No task ever holds a
-whole file.
+whole file.  The rows are written to the shared folder first: Spark chooses
+blocks by the cores it finds, and two readings could be cut differently.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-GZIP_SUFFIX = ".gz"
+from sessionlab.plans.storage import stored_in_run
 
+SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
 
-def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per line of every file below ``folder``: log_file, line_no, value.
 
-    ``log_file`` is the path relative to ``folder`` without a ``.gz`` suffix,
-    ``line_no`` counts from 1 within the file, and empty lines are kept.  Only
-    a newline ends a line.
+def read_log_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per line of every file below ``folder``: log_file, delivered_at, value.
+
+    ``log_file`` is the path relative to ``folder`` without a ``.gz`` suffix and
+    ``delivered_at`` the file's modification time.  Empty lines are kept; only a newline
+    ends a line.
     """
-    root = folder.rstrip("/")
-    raw = (
+    return _lines(spark, folder).select("log_file", "delivered_at", "value")
+
+
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    return (
         spark.read.option("recursiveFileLookup", "true")
         .option("lineSep", "\n")
-        .text(root)
+        .text(folder)
         .select(
-            "value",
+            _relative_path(F.col("_metadata.file_path"), folder).alias("log_file"),
             F.col("_metadata.file_path").alias("_path"),
+            F.col("_metadata.file_modification_time").alias("delivered_at"),
             F.col("_metadata.file_block_start").alias("_block"),
             F.monotonically_increasing_id().alias("_pos"),
+            "value",
         )
     )
+
+
+def read_delivered_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of :func:`read_log_lines` with ``line_no``, which counts from 1 within each file.
+
+    This is the input of the session job over raw lines.
+    """
+    raw = stored_in_run(spark, _lines(spark, folder), "text_logs", "lines")
     blocks = raw.groupBy("_path", "_block").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first_pos")
     )
     per_file = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(per_file), F.lit(0)))
     numbered = raw.join(blocks.select("_path", "_block", "_before", "_first_pos"), ["_path", "_block"])
-    relative = _relative_path(F.col("_path"), root)
-    return numbered.select(
-        relative.alias("log_file"),
-        (F.col("_before") + F.col("_pos") - F.col("_first_pos") + 1).alias("line_no"),
-        "value",
-    )
+    line_no = F.col("_before") + F.col("_pos") - F.col("_first_pos") + 1
+    return numbered.select("log_file", "delivered_at", line_no.alias("line_no"), "value")
 
 
-def read_delivered_logs(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of :func:`read_log_folder` with ``delivered_at``, the file's modification time.
+def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per line of every file below ``folder``: log_file, line_no, value."""
+    return read_delivered_logs(spark, folder).select("log_file", "line_no", "value")
 
-    This is the input of the session job over raw lines.
-    """
-    root = folder.rstrip("/")
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root).select(
-        _relative_path(F.col("path"), root).alias("log_file"), F.col("modificationTime").alias("delivered_at"))
-    lines = read_log_folder(spark, folder)
-    return lines.join(files.groupBy("log_file").agg(F.min("delivered_at").alias("delivered_at")), "log_file")
-
-
-def _relative_path(path, root: str):
-    """Path below ``root`` without a gzip suffix; ``root`` may lack the URI scheme of ``path``."""
-    bare_root = root.split("://", 1)[-1] if "://" in root else root
-    bare_root = bare_root.rstrip("/") + "/"
-    start = F.instr(path, bare_root) + F.lit(len(bare_root))
-    after = F.substring(path, start, F.length(path))
-    return F.regexp_replace(after, r"\.gz$", "")
+
+def _relative_path(uri: Column, folder: str) -> Column:
+    """The path below ``folder`` of a file given by its URI, as the file is named, without a gzip suffix."""
+    # In a URI a space is '%20' and a percent sign '%25', but a plus sign stands for itself.
+    path = F.regexp_replace(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), SCHEME, "")
+    root = "/" + re.sub(SCHEME, "", folder).strip("/") + "/"
+    below = F.substring(path, F.instr(path, root) + len(root), F.length(path)) if root != "//" else F.substring(path, 2, F.length(path))
+    return F.regexp_replace(below, r"\.gz$", "")
