@@ -73,24 +73,31 @@ def token_ids(encoder: tiktoken.Encoding, text: str) -> np.ndarray:
 
 
 class SquaresPacker:
-    """Open sequences by fill level, and the pieces of the sequences that are complete."""
+    """Open sequences by fill level, and the pieces of the sequences that are complete.
+
+    Sequences are numbered as they are opened, so their order follows the documents'.
+    """
 
     def __init__(self, size: int, first_id: int):
         self.size, self.next_id = size, first_id
         self.counts = np.zeros(size + 1, np.int64)
-        self.open: dict[int, list[list[tuple]]] = defaultdict(list)
+        self.open: dict[int, list[tuple[int, list[tuple]]]] = defaultdict(list)
         self.done: list[tuple] = []
 
     def add(self, doc_id: int | None, ids: bytes) -> None:
         total = len(ids) // ID_BYTES
         whole = total - total % self.size
         for start in range(0, whole, self.size):
-            self._close([(doc_id, start, ids[start * ID_BYTES:(start + self.size) * ID_BYTES], total)])
+            self._close(self._number(), [(doc_id, start, ids[start * ID_BYTES:(start + self.size) * ID_BYTES], total)])
         if whole < total:
             self._place((doc_id, whole, ids[whole * ID_BYTES:], total), total - whole)
         if self.counts.sum() > OPEN_AT_MOST:
             self.finish()
 
+    def _number(self) -> int:
+        self.next_id += 1
+        return self.next_id - 1
+
     def _place(self, piece: tuple, length: int) -> None:
         """Level h becomes h + length: choose the h with the least growth of the squares' sum."""
         levels = self.counts[: self.size - length + 1]
@@ -99,38 +106,39 @@ class SquaresPacker:
         growth[levels == 0] = np.iinfo(np.int64).max
         growth[0] = 2 * self.counts[length] + 1  # a new sequence
         level = int(len(growth) - 1 - np.argmin(growth[::-1]))
-        pieces = self.open[level].pop() if level else []
+        number, pieces = self.open[level].pop() if level else (self._number(), [])
         self.counts[level] -= level > 0
         pieces.append(piece)
         if level + length == self.size:
-            self._close(pieces)
+            self._close(number, pieces)
         else:
-            self.open[level + length].append(pieces)
+            self.open[level + length].append((number, pieces))
             self.counts[level + length] += 1
 
-    def _close(self, pieces: list[tuple]) -> None:
+    def _close(self, number: int, pieces: list[tuple]) -> None:
         offset = 0
         for doc_id, start, ids, total in pieces:
             length = len(ids) // ID_BYTES
-            self.done.append((doc_id, start, length, ids, total, self.next_id, offset))
+            self.done.append((doc_id, start, length, ids, total, number, offset))
             offset += length
-        self.next_id += 1
 
     def finish(self) -> None:
-        """Join what is partially filled and cut it anew at full sequences."""
+        """Join what is partially filled, in order, and cut it anew at full sequences."""
         current, room = [], self.size
-        for level in sorted(self.open, reverse=True):
-            for doc_id, start, ids, total in (p for pieces in self.open[level] for p in pieces):
+        left = sorted((sequence for level in self.open.values() for sequence in level), key=lambda s: s[0])
+        numbers = iter([number for number, _ in left])
+        for _, pieces in left:
+            for doc_id, start, ids, total in pieces:
                 while ids:
                     part, ids = ids[: room * ID_BYTES], ids[room * ID_BYTES:]
                     current.append((doc_id, start, part, total))
                     start += len(part) // ID_BYTES
                     room -= len(part) // ID_BYTES
                     if not room:
-                        self._close(current)
+                        self._close(next(numbers), current)
                         current, room = [], self.size
         if current:
-            self._close(current)
+            self._close(next(numbers), current)
         self.open.clear()
         self.counts[:] = 0
 

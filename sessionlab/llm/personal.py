@@ -2,13 +2,17 @@
 
 Base rules find e-mail addresses, IPv4 addresses, payment cards and phone
 numbers.  Wider generators propose overlapping candidates: anything around an
-``@``, solid numbers, grouped numbers.  Each candidate is described by a few
-format and context features with a fixed number of levels, so the corpus reduces
-to one table of counts per feature combination, whose size does not depend on the
-input.  Boosted trees are fitted to that table; the label is whether a base rule
-accepts the candidate on its own.  The threshold is the lowest score at which the
-held-out counts reach the wanted precision.  Accepted candidates that no base span
-touches are added, such as two card numbers written side by side.
+``@``, solid numbers, grouped numbers.  Each candidate is described by how it is
+written and by the words before it, in a few features with a fixed number of levels.
+The corpus so reduces to one table of counts per feature combination, whose size does
+not depend on the input, and boosted trees are fitted to that table.
+
+The label is whether a base rule accepts the candidate.  What the rules test, a plus
+sign or a checksum, is no feature: the trees learn where and in what shape personal
+data stands, and find it there in forms that the rules miss, such as a phone number
+without its country.  The threshold is the lowest score at which the held-out counts
+reach the wanted precision.  Accepted candidates are added where no other span is;
+numbers as long as a card's must pass its checksum.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sessionlab.llm.columns import let
+from sessionlab.llm.columns import let, running
 from sessionlab.llm.spans import SPAN, matches, ordered, spans
 from sessionlab.plans.storage import stored
 from sessionlab.runtime import run_dir
@@ -37,9 +41,9 @@ GENERATORS = {
     "solid": r"(?<![0-9])[0-9]{7,19}+(?![0-9])",
     "grouped": r"(?<![0-9])[+(]{0,2}[0-9](?:[\x20().-]{0,2}[0-9]){6,22}",
 }
-CONTEXT = r"(?i)(mail|phone|tel|fax|call|card|visa|address|\bip\b|contact)"
-CONTEXT_CHARS = 24
-LEVELS = {"generator": 3, "digits": 7, "plus": 2, "dots": 3, "bracket": 2, "letter": 2, "context": 2, "checksum": 2}
+CONTEXTS = (r"(?i)(phone|tel|fax|call|mobile)", r"(?i)(card|visa|account)", r"(?i)(mail|contact|address|\bip\b)")
+CARD_DIGITS = 13
+LEVELS = {"generator": 3, "digits": 7, "dots": 3, "bracket": 2, "letter": 2, "context": 4}
 TREES = 20
 RATE = 0.4
 PRECISION = 0.95
@@ -80,28 +84,42 @@ def base_spans(text: Column) -> Column:
 
 
 def candidates(text: Column) -> Column:
-    """Candidates of all generators: ``start, end``, one field per feature, ``label``."""
+    """Candidates of all generators: ``start, end``, one field per feature, ``label`` and ``possible``."""
     def described(generator: int, m: Column) -> Column:
-        found, number = m["match"], digits(m["match"])
-        before = F.substring(text, F.greatest(m["start"] - CONTEXT_CHARS, F.lit(0)) + 1, F.least(m["start"], F.lit(CONTEXT_CHARS)))
+        found, number, before = m["match"], digits(m["match"]), m["before"]
         size = F.length(number)
         level = sum(F.when(size >= n, 1).otherwise(0) for n in (4, 8, 13, 16, 17, 20))
+        dots = F.size(F.split(found, r"\.")) - 1
+        context = F.coalesce(*[F.when(before.rlike(words), i) for i, words in enumerate(CONTEXTS, 1)], F.lit(0))
         label = (found.rlike(EMAIL) | (found.rlike(f"^{IP}$") & valid_ip(found)) | (found.rlike(f"^{CARD}$") & valid_card(found))
                  | (found.rlike(f"^{PHONE}$") & valid_phone(found)))
         return F.struct(
             m["start"].alias("start"), m["end"].alias("end"), F.lit(generator).alias("generator"), level.alias("digits"),
-            F.startswith(found, F.lit("+")).cast("int").alias("plus"),
-            F.least(F.size(F.split(found, r"\.")) - 1, F.lit(4)).alias("n_dots"),
-            F.contains(found, F.lit("(")).cast("int").alias("bracket"), before.rlike(r"\p{L}$").cast("int").alias("letter"),
-            before.rlike(CONTEXT).cast("int").alias("context"), (size.between(13, 19) & passes_luhn(number)).cast("int").alias("checksum"),
-            F.coalesce(label, F.lit(False)).alias("label"))
+            F.when(dots == 3, 2).when(dots > 0, 1).otherwise(0).alias("dots"), F.contains(found, F.lit("(")).cast("int").alias("bracket"),
+            before.rlike(r"\p{L}$").cast("int").alias("letter"), context.alias("context"),
+            F.coalesce(label, F.lit(False)).alias("label"), ((size < CARD_DIGITS) | passes_luhn(number)).alias("possible"))
 
     return F.concat(*[F.transform(matches(text, pattern), lambda m, i=i: described(i, m)) for i, pattern in enumerate(GENERATORS.values())])
 
 
-def features(candidate: Column) -> dict[str, Column]:
-    dots = F.when(candidate["n_dots"] == 3, 2).when(candidate["n_dots"] > 0, 1).otherwise(0)
-    return {name: dots if name == "dots" else candidate[name] for name in LEVELS}
+def free_spans(base: Column, more: Column) -> Column:
+    """The spans of ``more`` that touch no span of ``base``; of overlapping ones the first, at one place the longest."""
+    def item(s: Column, added: int) -> Column:
+        return F.struct(s["start"].alias("start"), F.lit(added).alias("added"), (-s["end"]).alias("minus_end"))
+
+    def chosen(every: Column) -> Column:
+        # Where the next base span starts, seen from each item.
+        following = F.reverse(running(F.reverse(every), F.lit(2**31 - 1), lambda next_start, s: F.when(s["added"] == 0, s["start"]).otherwise(next_start)))
+        paired = F.zip_with(every, following, lambda s, limit: F.struct(
+            s["start"].alias("start"), (-s["minus_end"]).alias("end"), s["added"].alias("added"), limit.alias("limit")))
+        states = running(paired, F.struct(F.lit(0).alias("reach"), F.lit(False).alias("taken")), lambda last, s: let(
+            (s["added"] == 1) & (s["start"] >= last["reach"]) & (s["end"] <= s["limit"]), lambda taken: F.struct(
+                F.when(taken | (s["added"] == 0), F.greatest(last["reach"], s["end"])).otherwise(last["reach"]).alias("reach"), taken.alias("taken"))))
+        return F.transform(F.filter(F.zip_with(paired, states, lambda s, state: F.struct(s.alias("s"), state["taken"].alias("taken"))),
+                                    lambda x: x["taken"]), lambda x: F.struct(F.lit(ADDED).alias("kind"), x["s"]["start"].alias("start"), x["s"]["end"].alias("end")))
+
+    every = F.array_sort(F.concat(F.transform(base, lambda s: item(s, 0)), F.transform(more, lambda s: item(s, 1))))
+    return F.when(F.size(more) > 0, let(every, chosen)).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
 @dataclass(frozen=True)
@@ -169,7 +187,7 @@ def find_personal_data(docs: DataFrame, carry: Sequence[str] = ("doc_id",)) -> D
     found = stored(docs.select(*carry, fold, base_spans(text).alias("base"), candidates(text).alias("candidates")),
                    f"{run_dir(docs.sparkSession, 'personal')}/candidates")
     one = found.select("held_out", F.explode("candidates").alias("c"))
-    rows = (one.groupBy("held_out", *[v.alias(k) for k, v in features(F.col("c")).items()])
+    rows = (one.groupBy("held_out", *[F.col(f"c.{name}") for name in LEVELS])
             .agg(F.count("*").alias("n"), F.sum(F.col("c.label").cast("int")).alias("positive")).collect())
     held = np.array([bool(r["held_out"]) for r in rows], bool)
     cells = {name: np.array([r[name] for r in rows], int) for name in LEVELS}
@@ -179,12 +197,9 @@ def find_personal_data(docs: DataFrame, carry: Sequence[str] = ("doc_id",)) -> D
     threshold = calibrated_threshold(score[held], n[held], positive[held])
 
     def accepted(c: Column) -> Column:
-        values = features(c)
-        total = sum((t.score(values) for t in trees), F.lit(0.0))
-        apart = ~F.exists("base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"]))
-        return (total >= F.lit(threshold - 1e-9)) & apart
-
-    added = F.array_distinct(F.transform(F.filter("candidates", accepted), lambda c: F.struct(
-        F.lit(ADDED).alias("kind"), c["start"].alias("start"), c["end"].alias("end"))))
-    every = F.concat("base", added) if trees and np.isfinite(threshold) else F.col("base")
+        total = sum((t.score({name: c[name] for name in LEVELS}) for t in trees), F.lit(0.0))
+        return (total >= F.lit(threshold - 1e-9)) & c["possible"]
+
+    learned = trees and np.isfinite(threshold)
+    every = F.concat("base", free_spans(F.col("base"), F.filter("candidates", accepted))) if learned else F.col("base")
     return found.select(*carry, ordered(every, [*KINDS, ADDED], by_kind=True).alias("spans"))

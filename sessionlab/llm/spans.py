@@ -12,29 +12,30 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sessionlab.llm.columns import let
+from sessionlab.llm.columns import let, running
 
 SPAN = "struct<kind:string,start:int,end:int>"
-MATCHES = "array<struct<start:int,end:int,match:string>>"
+MATCHES = "array<struct<start:int,end:int,match:string,before:string>>"
+BLOCK = 4096
+CONTEXT = 24
 
 
 def matches(text: Column, pattern: str) -> Column:
-    """Leftmost non-overlapping matches in order: an array of ``start, end, match``.
+    """Leftmost non-overlapping matches in order: an array of ``start, end, match, before``.
 
     The pieces between matches and the matches alternate, so their lengths add up
-    to the places.
+    to the places.  ``before`` is the end of the piece before a match.
     """
-    pairs = F.zip_with(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1),
-                       lambda m, gap: F.struct(m.alias("match"), F.length(gap).alias("gap")))
-    found = F.aggregate(
-        F.filter(pairs, lambda p: p["match"].isNotNull()),
-        F.struct(F.lit(0).alias("at"), F.array().cast(MATCHES).alias("found")),
-        lambda so_far, p: let(so_far["at"] + p["gap"], lambda start: F.struct(
-            (start + F.length(p["match"])).alias("at"),
-            F.concat(so_far["found"], F.array(F.struct(
-                start.alias("start"), (start + F.length(p["match"])).alias("end"), p["match"].alias("match")))).alias("found"))),
-        lambda so_far: so_far["found"])
-    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(MATCHES))
+    pairs = F.filter(F.zip_with(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1),
+                                lambda m, gap: F.struct(m.alias("match"), F.length(gap).alias("gap"), F.right(gap, F.lit(CONTEXT)).alias("before"))),
+                     lambda p: p["match"].isNotNull())
+
+    def placed(found: Column) -> Column:
+        ends = running(found, F.lit(0), lambda end, p: end + p["gap"] + F.length(p["match"]))
+        return F.zip_with(found, ends, lambda p, end: F.struct(
+            (end - F.length(p["match"])).alias("start"), end.alias("end"), p["match"].alias("match"), p["before"].alias("before")))
+
+    return F.when(text.rlike(pattern), let(pairs, placed)).otherwise(F.array().cast(MATCHES))
 
 
 def spans(text: Column, kind: str, pattern: str, valid: Callable[[Column], Column] | None = None) -> Column:
@@ -60,13 +61,28 @@ def ordered(found: Column, kinds: list[str], by_kind: bool) -> Column:
 
 
 def replaced(text: Column, found: Column, mark: str) -> Column:
-    """``text`` with each span of ``found`` (any order, overlaps allowed) replaced by ``mark``."""
+    """``text`` with each span of ``found`` (any order) replaced by ``mark``; overlapping spans by one.
+
+    A place in a long text is found by counting its characters, so the text is cut into
+    blocks first and each piece to keep is taken from its own.
+    """
     in_order = F.array_sort(F.transform(found, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))))
-    done = F.aggregate(
-        in_order, F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts")),
-        lambda so_far, s: F.struct(
-            F.greatest(so_far["at"], s["end"]).alias("at"),
-            F.when(s["start"] >= so_far["at"], F.concat(so_far["parts"], F.array(
-                F.substring(text, so_far["at"] + 1, s["start"] - so_far["at"]), F.lit(mark)))).otherwise(so_far["parts"]).alias("parts")))
-    whole = let(done, lambda d: F.concat(F.array_join(d["parts"], ""), F.substring(text, d["at"] + 1, F.length(text))))
-    return F.when(F.size(found) > 0, whole).otherwise(text)
+    start = F.struct(F.lit(0).alias("kept_from"), F.lit(0).alias("kept_to"), F.lit(0).alias("at"))
+    states = running(in_order, start, lambda last, s: F.struct(
+        last["at"].alias("kept_from"), s["start"].alias("kept_to"), F.greatest(last["at"], s["end"]).alias("at")))
+
+    def piece(blocks: Column, a: Column, b: Column) -> Column:
+        first, last = F.floor(a / BLOCK).cast("int"), F.floor(b / BLOCK).cast("int")
+        head = F.coalesce(F.get(blocks, first), F.lit(""))
+        return F.when(first == last, F.substring(head, a % BLOCK + 1, b - a)).otherwise(F.concat(
+            F.substring(head, a % BLOCK + 1, F.lit(BLOCK)), F.array_join(F.slice(blocks, first + 2, F.greatest(last - first - 1, F.lit(0))), ""),
+            F.substring(F.coalesce(F.get(blocks, last), F.lit("")), F.lit(1), b % BLOCK)))
+
+    def whole(blocks: Column) -> Column:
+        kept = let(states, lambda all_states: F.concat(
+            F.array_join(F.transform(all_states, lambda s: F.when(s["kept_to"] >= s["kept_from"], F.concat(
+                piece(blocks, s["kept_from"], s["kept_to"]), F.lit(mark))).otherwise("")), ""),
+            piece(blocks, F.element_at(all_states, -1)["at"], F.length(text))))
+        return kept
+
+    return F.when(F.size(found) > 0, let(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0)), whole)).otherwise(text)

@@ -61,8 +61,8 @@ def write_archive(pages: DataFrame, path: str, date: str, least_bytes: int = 0)
     rows.join(first, "digest", "left").select(record.alias("value")).write.option("lineSep", BLANK).text(path)
 
 
-def _pieces(spark: SparkSession, path: str, with_data: bool) -> DataFrame:
-    """Text between marks: ``file, block, at, size, successor`` (and ``data``).
+def _pieces(spark: SparkSession, path: str) -> DataFrame:
+    """Text between marks: ``file, block, at, size, successor, data``.
 
     ``at`` counts bytes from the first piece of the same block; ``successor`` is the
     size of the record that the piece's header describes, mark included.
@@ -74,7 +74,7 @@ def _pieces(spark: SparkSession, path: str, with_data: bool) -> DataFrame:
                    len(MARK) + F.octet_length(head) + 2 * len(BLANK) + length.cast("long"))
     lines = spark.read.option("lineSep", MARK).text(path).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
-        (F.octet_length("value") + len(MARK)).cast("long").alias("size"), whole.alias("successor"), *[data.alias("data")] * with_data)
+        (F.octet_length("value") + len(MARK)).cast("long").alias("size"), whole.alias("successor"), data.alias("data"))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, end = None, 0
@@ -117,11 +117,14 @@ def _on_chain(marks: DataFrame, folder: str) -> DataFrame:
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """The records of all archives at ``path``: ``file, start, header, payload`` (binary).
 
+    The files are read once and their pieces stored with their places: Spark cuts files
+    by the cores it finds, so a second reading could be cut elsewhere.
+
     Marks inside payloads are no records; they stay part of the payload.  Files that
     don't begin with a record give none.
     """
     folder = run_dir(spark, "warc")
-    pieces = stored(_pieces(spark, path, False), f"{folder}/pieces")
+    pieces = stored(_pieces(spark, path), f"{folder}/pieces")
     earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = stored(pieces.groupBy("file", "block").agg(F.sum("size").alias("bytes"))
                     .select("file", "block", F.coalesce(F.sum("bytes").over(earlier), F.lit(0)).alias("before")), f"{folder}/blocks")
@@ -141,7 +144,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     owners = (loose.select("file", "start").join(inner, ["file", "start"], "left")
               .unionByName(cut.select("file", F.col("owner").alias("start"), "owner").distinct()))
     exceptions = stored(owners.withColumn("exception", F.lit(True)), f"{folder}/exceptions")
-    parts = (_placed(_pieces(spark, path, True), blocks).where("start >= 0").select("file", "start", "data")
+    parts = (_placed(pieces, blocks).where("start >= 0").select("file", "start", "data")
              .join(exceptions, ["file", "start"], "left"))
     joined = (parts.where("owner is not null").groupBy("file", "owner").agg(F.array_sort(F.collect_list(F.struct("start", "data"))).alias("parts"))
               .select("file", "owner", F.aggregate(
