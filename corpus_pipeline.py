@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sessionlab.llm.jobs import tokenizer_definition
 from sessionlab.llm.language import recognised_documents
-from sessionlab.llm.mixing import mixed_documents
+from sessionlab.llm.mixing import in_stored_order, mixed_documents
 from sessionlab.llm.packing import pack
 from sessionlab.llm.secrets import redacted_documents
 from sessionlab.llm.simhash import keep_one_per_group
@@ -43,8 +43,8 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pieces of packed sequences with their token ids."""
-    return pack(docs, tokenizer_definition())
+    """Pieces of packed sequences with their token ids; sequences are numbered in training order."""
+    return pack(in_stored_order(docs), tokenizer_definition())
 
 
 STAGES = [
