@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from sessionlab.plans.storage import stored
+from sessionlab.plans.storage import read_stored, stored
 from sessionlab.runtime import run_dir
 
 MARK = "WARC/1.0\r\n"
@@ -124,7 +124,9 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     don't begin with a record give none.
     """
     folder = run_dir(spark, "warc")
-    pieces = stored(_pieces(spark, path), f"{folder}/pieces")
+    read = _pieces(spark, path)
+    read.write.option("compression", "zstd").parquet(f"{folder}/pieces")
+    pieces = read_stored(read, f"{folder}/pieces")
     earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = stored(pieces.groupBy("file", "block").agg(F.sum("size").alias("bytes"))
                     .select("file", "block", F.coalesce(F.sum("bytes").over(earlier), F.lit(0)).alias("before")), f"{folder}/blocks")
