@@ -21,6 +21,8 @@ from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from itertools import chain
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,7 @@ from tokenizers import Tokenizer
 
 KNOWN_AT_MOST = 600_000
 KNOWN_LENGTH = 64
+STOPS = ".,;:!?"
 
 
 class Known(dict):
@@ -54,8 +57,11 @@ class WordEncoder:
             raise ValueError("only plain merge vocabularies without a decoder are supported")
         library = Tokenizer.from_str(definition)
         self.normalize, self.cut = library.normalizer.normalize_str, library.pre_tokenizer.pre_tokenize_str
-        if [w for w, _ in self.cut(self.normalize("a b"))] != ["a", "b"]:
+        if [w for w, _ in self.cut(self.normalize("a b\nc"))] != ["a", "b", "c"]:
             raise ValueError("only vocabularies without spaces are supported")
+        # Most pieces are a word of plain letters, perhaps with a stop; if the definition does no more to them
+        # than lower-case the letters and cut off the stop, they needn't pass through it.
+        self.simple = [w for w, _ in self.cut(self.normalize(ascii_letters + STOPS))] == [ascii_letters.lower(), STOPS]
         self.ids: dict[str, int] = model["vocab"]
         self.end: str = model["end_of_word_suffix"] or ""
         self.merges: dict[tuple[int, int], tuple[int, int]] = {}
@@ -98,13 +104,16 @@ class WordEncoder:
                     heappush(queue, (merges[pair][0], left, pair))
         return tuple([s for s in symbols if s >= 0])
 
+    def _word(self, word: str) -> tuple[int, ...]:
+        ids = self.words.get(word)
+        return self.words.keep(word, self.merge(word)) if ids is None else ids
+
     def _piece(self, piece: str) -> tuple[int, ...]:
         """Ids of a text without spaces."""
-        out: list[int] = []
-        for word, _ in self.cut(self.normalize(piece)):
-            ids = self.words.get(word)
-            out.extend(self.words.keep(word, self.merge(word)) if ids is None else ids)
-        return tuple(out)
+        stem = piece.rstrip(STOPS)
+        if self.simple and stem.isascii() and stem.isalpha():
+            return self._word(stem.lower()) + (self._word(piece[len(stem):]) if len(stem) < len(piece) else ())
+        return tuple(i for word, _ in self.cut(self.normalize(piece)) for i in self._word(word)) if piece else ()
 
     def encode(self, text: str) -> array:
         """Ids of a text; the strings of special tokens become those tokens."""
@@ -113,10 +122,11 @@ class WordEncoder:
             if i % 2:
                 out.append(self.added[part])
                 continue
-            for piece in part.split(" "):
-                if piece:
-                    ids = known.get(piece)
-                    out.extend(known.keep(piece, self._piece(piece)) if ids is None else ids)
+            pieces = part.replace("\n", " ").split(" ")
+            found = list(map(known.get, pieces))
+            if None in found:
+                found = [(known.get(piece) or known.keep(piece, self._piece(piece))) if ids is None else ids for piece, ids in zip(pieces, found)]
+            out.extend(chain.from_iterable(found))
         return out
 
     def decode(self, ids: np.ndarray) -> str:
