@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-KNOWN_AT_MOST = 600_000
+KNOWN_AT_MOST = 250_000
 KNOWN_LENGTH = 64
 STOPS = ".,;:!?"
 
@@ -46,8 +46,18 @@ class Known(dict):
         return ids
 
 
+@lru_cache(maxsize=1)
+def vocabulary_strings(definition: str) -> np.ndarray:
+    """The string of every id; None where there is no such id."""
+    parts = json.loads(definition)
+    names = parts["model"]["vocab"] | {t["content"]: t["id"] for t in parts["added_tokens"]}
+    strings = np.full(max(names.values()) + 1, None, object)
+    strings[list(names.values())] = list(names)
+    return strings
+
+
 class WordEncoder:
-    """Encodes and decodes as the ``tokenizers`` library does with the same definition."""
+    """Encodes as the ``tokenizers`` library does with the same definition."""
 
     def __init__(self, definition: str):
         parts = json.loads(definition)
@@ -71,9 +81,6 @@ class WordEncoder:
         self.added = {t["content"]: t["id"] for t in parts["added_tokens"]}
         longest_first = sorted(map(re.escape, self.added), key=len, reverse=True)
         self.marks = re.compile("(" + "|".join(longest_first) + ")") if longest_first else None
-        names = self.ids | self.added
-        self.strings = np.full(max(names.values()) + 1, None, object)
-        self.strings[list(names.values())] = list(names)
         self.pieces, self.words = Known(), Known()
 
     def merge(self, word: str) -> tuple[int, ...]:
@@ -129,10 +136,6 @@ class WordEncoder:
             out.extend(chain.from_iterable(found))
         return out
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The vocabulary strings of ``ids``, joined by one space."""
-        return " ".join(self.strings[ids])
-
 
 def _with_column(docs: DataFrame, source: str, to: str, kind: str, make: Callable[[pa.Array], pa.Array]) -> DataFrame:
     """``docs`` with the column ``to``, made from ``source`` batch by batch; any other columns pass unchanged."""
@@ -169,8 +172,12 @@ def encode(docs: DataFrame, definition: str, text: str = "text", to: str = "ids"
 
 
 def decode(docs: DataFrame, definition: str, ids: str = "ids", to: str = "decoded") -> DataFrame:
-    """``docs`` with the text of the token ids in ``ids`` in the column ``to``; null ids give an empty text."""
+    """``docs`` with the vocabulary strings of the token ids in ``ids``, joined by a space, in the column ``to``.
+
+    Null ids give an empty text.
+    """
     def make(lists: pa.Array) -> pa.Array:
-        return pa.array([_encoder(definition).decode(i.values.to_numpy()) if i.is_valid else "" for i in lists], pa.string())
+        strings = vocabulary_strings(definition)
+        return pa.array([" ".join(strings[i.values.to_numpy()]) if i.is_valid else "" for i in lists], pa.string())
 
     return _with_column(docs, ids, to, "string", make)
