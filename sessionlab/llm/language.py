@@ -5,7 +5,8 @@ of a small embedding table.  The mean embedding goes through a linear layer and
 softmax.  Both layers are trained together by stochastic gradient descent on a
 bounded sample of labelled documents; a part of the sample calibrates the
 softmax's temperature, after which predictions more likely wrong than right are
-rejected.
+rejected.  The tasks that read the sample count the n-grams of its whole texts, so
+what is trained on has one size however long they are.
 
 Prediction folds both layers into one table of class scores per n-gram if there
 are few languages, and else sums embeddings first, so a document costs one short
@@ -15,8 +16,9 @@ lookup per n-gram, over its whole text, in bounded blocks.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -30,14 +32,15 @@ DIMENSIONS = 16
 SAMPLE_PER_LANGUAGE = 500
 SAMPLE_DOCUMENTS = 4_000
 LEAST_PER_LANGUAGE = 20
-SAMPLE_CHARS = 20_000
 SNIPPETS = 3
 EPOCHS = 12
 BATCH = 64
 RATE = 0.5
+MOST_STEP = 1.0
 LEAST_CHANCE = 0.5
 BYTES_AT_ONCE = 1 << 20
 CHANCES_AT_ONCE = 1 << 20
+GRAM = np.dtype([("bucket", "<u2"), ("count", "<u4")])
 
 # ASCII letters in lower case; other ASCII characters act as one separator.
 FOLD = np.array([ord(chr(b).lower()) if b > 127 or chr(b).isalpha() else 32 for b in range(128)] + list(range(128, 256)), np.uint8)
@@ -53,11 +56,31 @@ def gram_buckets(data: np.ndarray, n: int) -> np.ndarray:
     return (code >> np.uint32(32 - BUCKETS.bit_length() + 1)).astype(np.int32)
 
 
-def _features(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets of a text's n-grams and the share of each."""
+def _features(text: str) -> bytes:
+    """The buckets of a whole text's n-grams with their counts, as ``GRAM`` records."""
     data = np.frombuffer(f" {text} ".encode(), np.uint8)
-    buckets, counts = np.unique(np.concatenate([gram_buckets(data, n) for n in NGRAMS]).astype(np.uint16), return_counts=True)
-    return buckets, (counts / max(counts.sum(), 1)).astype(np.float32)
+    counts = np.zeros(BUCKETS, np.int64)
+    for at in range(0, len(data), BYTES_AT_ONCE):
+        for n in NGRAMS:
+            counts += np.bincount(gram_buckets(data[at:at + BYTES_AT_ONCE], n), minlength=BUCKETS)
+    found = np.flatnonzero(counts)
+    return np.rec.fromarrays([found, counts[found]], GRAM).tobytes()
+
+
+def examples_of(text: str) -> tuple[bytes, ...]:
+    """Features of a whole text and of a few short passages, which teach short documents."""
+    rng = np.random.default_rng(crc32(text.encode()))
+    found = [_features(text)]
+    for _ in range(SNIPPETS):
+        length = int(rng.integers(15, 200))
+        at = int(rng.integers(0, max(len(text) - length, 0) + 1))
+        found.append(_features(text[at:at + length]))
+    return tuple(found)
+
+
+def _shares(example: bytes) -> tuple[np.ndarray, np.ndarray]:
+    grams = np.frombuffer(example, GRAM)
+    return grams["bucket"], (grams["count"] / max(grams["count"].sum(), 1)).astype(np.float32)
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
@@ -65,6 +88,11 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
+def _bounded(step: np.ndarray) -> np.ndarray:
+    """A step of training; where a few n-grams make up most of a text it would otherwise overshoot."""
+    return step / max(np.abs(step).max() / MOST_STEP, 1)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """``scores`` per bucket, temperature applied, times ``linear`` (if any) are class scores.
@@ -92,7 +120,10 @@ class LanguageModel:
                     cuts = np.column_stack([starts[full], ends[full]]).ravel()
                     sums[first + full] += np.add.reduceat(found, cuts, axis=0)[::2]
                     grams[first + full] += (ends - starts)[full]
-        mean = sums / np.maximum(grams, 1)[:, None]
+        return self.chances(sums / np.maximum(grams, 1)[:, None])
+
+    def chances(self, mean: np.ndarray) -> np.ndarray:
+        """Class probabilities from the mean of ``scores`` over a text's n-grams."""
         return _softmax((mean if self.linear is None else mean @ self.linear) + self.bias)
 
     def likeliest(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -129,7 +160,12 @@ def _joined(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def train(texts: list[str], languages: list[str], seed: int = 0) -> LanguageModel:
-    """Fit on the given texts; every fifth of each language only calibrates."""
+    """Fit on the given whole texts."""
+    return fit([examples_of(t) for t in texts], languages, seed)
+
+
+def fit(texts: Sequence[tuple[bytes, ...]], languages: Sequence[str], seed: int = 0) -> LanguageModel:
+    """Fit on the examples of each text; every fifth text of each language only calibrates."""
     names = sorted(set(languages))
     if not names:
         return LanguageModel([UNDETERMINED], np.zeros((BUCKETS, 1)), np.zeros(1), 0.0)
@@ -142,15 +178,8 @@ def train(texts: list[str], languages: list[str], seed: int = 0) -> LanguageMode
         turns.append(seen[name])
     fitted = [i for i, turn in enumerate(turns) if turn % 5 or len(texts) < 50]
     held = [i for i, turn in enumerate(turns) if not turn % 5] or fitted
-    examples, classes = [], []
-    for i in fitted:
-        examples.append(texts[i])
-        for _ in range(SNIPPETS):  # short passages teach short documents
-            length = int(rng.integers(15, 200))
-            at = int(rng.integers(0, max(len(texts[i]) - length, 0) + 1))
-            examples.append(texts[i][at:at + length])
-        classes += [index[languages[i]]] * (1 + SNIPPETS)
-    features, y = [_features(t) for t in examples], np.array(classes)
+    features = [_shares(example) for i in fitted for example in texts[i]]
+    y = np.array([index[languages[i]] for i in fitted for _ in texts[i]])
     balance = len(y) / (len(names) * np.bincount(y, minlength=len(names)).clip(1))
     embedding = rng.normal(0, 1, (BUCKETS, DIMENSIONS)).astype(np.float32)
     linear = np.zeros((DIMENSIONS, len(names)), np.float32)
@@ -168,22 +197,23 @@ def train(texts: list[str], languages: list[str], seed: int = 0) -> LanguageMode
             error[np.arange(len(rows)), y[rows]] -= 1
             error = (error * balance[y[rows]][:, None] / len(rows)).astype(np.float32)
             back = x.T @ (error @ linear.T)
-            linear -= rate * 20 * mean.T @ error
-            embedding -= rate * 2000 * back
+            linear -= _bounded(rate * 20 * mean.T @ error)
+            embedding -= _bounded(rate * 2000 * back)
             bias -= rate * error.sum(axis=0)
     if len(names) <= DIMENSIONS:
         model = LanguageModel(names, (embedding @ linear).astype(np.float64), bias.astype(np.float64), 0.0)
     else:
         model = LanguageModel(names, embedding.astype(np.float64), bias.astype(np.float64), 0.0, linear.astype(np.float64))
-    return _calibrated(model, [texts[i] for i in held], np.array([index[languages[i]] for i in held]))
+    means = np.array([share @ model.scores[bucket] for bucket, share in (_shares(texts[i][0]) for i in held)])
+    return _calibrated(model, model.chances(means), np.array([index[languages[i]] for i in held]))
 
 
-def _calibrated(model: LanguageModel, texts: list[str], y: np.ndarray) -> LanguageModel:
+def _calibrated(model: LanguageModel, chances: np.ndarray, y: np.ndarray) -> LanguageModel:
     """Scale the scores to the likeliest temperature, so that a score is the chance of being right.
 
     A prediction more likely wrong than right is then one that scores under a half.
     """
-    logits = np.log(model.probabilities(texts).clip(1e-300))
+    logits = np.log(chances.clip(1e-300))
     loss = {k: -np.log(_softmax(logits * k)[np.arange(len(y)), y].clip(1e-12)).mean() for k in np.geomspace(0.1, 10, 41)}
     k = min(loss, key=loss.get)
     return LanguageModel(model.languages, model.scores * k, model.bias * k, LEAST_CHANCE, model.linear)
@@ -194,26 +224,39 @@ def train_on(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> La
 
     All languages are learned.  The sample holds the texts with the least hashes,
     each once, so reruns agree and copies take no room.  It has about 4,000 texts,
-    or 20 of each language if that is more; a passage of up to 20,000 characters,
-    fewer in a larger sample, from the middle of a longer text is used.
+    or 20 of each language if that is more, each in its whole length.
     """
     order = F.xxhash64("text", F.lit("sample"))
     known = labelled.where("lang is not null and text is not null").select("text", "lang")
     counts = known.groupBy("lang").agg(F.approx_count_distinct(order).alias("n")).collect()
     if not counts:
-        return train([], [])
+        return fit([], [])
     per_language = min(per_language, max(SAMPLE_DOCUMENTS // len(counts), LEAST_PER_LANGUAGE))
-    chars = min(SAMPLE_CHARS, SAMPLE_CHARS * SAMPLE_DOCUMENTS // (per_language * len(counts)))
     # Twice the texts needed are drawn, so that enough are left where the count is too high.
     shares = labelled.sparkSession.createDataFrame(
         [(r["lang"], int(min(1.0, 2 * per_language / max(r["n"], 1)) * (1 << 30))) for r in counts], "lang string, share long")
-    start = F.greatest(F.lit(1), ((F.length("text") - chars) / 2).cast("int"))
-    drawn = (known.withColumn("order", order).join(F.broadcast(shares), "lang").where(F.pmod("order", F.lit(1 << 30)) < F.col("share"))
-             .select("lang", "order", F.substring(F.col("text"), start, F.lit(chars)).alias("text")).distinct())
-    first = Window.partitionBy("lang").orderBy(F.pmod("order", F.lit(1 << 30)), "order", "text")
+    place = F.pmod("order", F.lit(1 << 30))
+    drawn = (known.withColumn("order", order).join(F.broadcast(shares), "lang").where(place < F.col("share"))
+             .select("lang", "order", "text").mapInArrow(_counted, "lang string, order long, examples array<binary>")
+             .dropDuplicates(["lang", "order"]))
+    first = Window.partitionBy("lang").orderBy(place, "order")
     rows = (drawn.withColumn("place", F.row_number().over(first)).where(F.col("place") <= per_language)
-            .select("text", "lang").toArrow().sort_by([("lang", "ascending"), ("text", "ascending")]))
-    return train(rows["text"].to_pylist(), rows["lang"].to_pylist())
+            .select("lang", "order", "examples").toArrow().sort_by([("lang", "ascending"), ("order", "ascending")]))
+    return fit([tuple(e) for e in rows["examples"].to_pylist()], rows["lang"].to_pylist())
+
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The examples of each text, once for all copies that a task reads."""
+    seen: set[tuple[str, int]] = set()
+    for batch in batches:
+        fresh = []
+        for i, key in enumerate(zip(batch["lang"].to_pylist(), batch["order"].to_pylist())):
+            if key not in seen:
+                seen.add(key)
+                fresh.append(i)
+        rows = batch.take(pa.array(fresh, pa.int64()))
+        found = pa.array([examples_of(t.as_py()) for t in rows["text"]], pa.list_(pa.binary()))
+        yield pa.RecordBatch.from_arrays([rows["lang"], rows["order"], found], ["lang", "order", "examples"])
 
 
 def training_part(doc_id: str = "doc_id") -> F.Column:

@@ -9,7 +9,7 @@ threshold is kept; nothing is drawn at random.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionlab.llm.columns import let, words
@@ -21,6 +21,7 @@ SMOOTHING = 1.0
 TRUSTED_REJECTED = 0.005
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
+SCORE_STEPS = 1000  # per unit of score; the threshold lies on a step
 SYMBOLS = "#*$%&|<>"
 WINDOW = 3
 
@@ -97,13 +98,30 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     return one.select(ratio.alias("ratios"))
 
 
+def score_step() -> Column:
+    return F.floor(F.col("score") * SCORE_STEPS)
+
+
+def least_step(scores: DataFrame, share: float) -> int | None:
+    """The step of ``score`` that ``share`` of the rows don't exceed; None without rows.
+
+    Rows are counted per step, so the result is exact and the rows ranked are as few
+    as there are steps, at any number of documents.
+    """
+    counts = scores.groupBy(score_step().alias("step")).agg(F.count("*").alias("n"))
+    upto = F.sum("n").over(Window.orderBy("step"))
+    return counts.select("step", upto.alias("upto"), F.sum("n").over(Window.partitionBy()).alias("all")).where(
+        F.col("upto") >= F.lit(share) * F.col("all")).agg(F.min("step")).first()[0]
+
+
 def judge_quality(docs: DataFrame, labels: DataFrame, trusted_rejected: float = TRUSTED_REJECTED) -> DataFrame:
     """Measures and verdict of every document, one row per row of ``docs`` (``doc_id, text``).
 
     Documents that ``labels`` (``doc_id, quality, toxic``) calls good and not toxic
     are the trusted target.  A fifth of them is left out of its counts; the threshold
-    is the score that a share of ``trusted_rejected`` of that fifth falls short of.  ``base_failed`` marks texts of
-    under 50 words or with more than half their words repeated; they are not kept.
+    is the score, in thousandths, that a share of ``trusted_rejected`` of that fifth
+    falls short of.  ``base_failed`` marks texts of under 50 words or with more than
+    half their words repeated; they are not kept.
     A null text has no words.  Without a trusted document only the base rules
     decide.
     """
@@ -112,7 +130,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, trusted_rejected: float =
     good = labels.where("quality = 1 and coalesce(toxic, 0) = 0").select(
         "doc_id", (F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0).alias("held")).distinct()
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    ratios = stored(log_ratios(texts, texts.join(good.where("not held").hint("merge"), "doc_id", "left_semi")), f"{folder}/ratios")
+    ratios = stored(log_ratios(texts, texts.join(good.where("not held"), "doc_id", "left_semi")), f"{folder}/ratios")
     measured = texts.join(F.broadcast(ratios)).select(
         "doc_id", measures(F.col("text"), F.col("ratios")).alias("m"),
         (F.length("text") - F.length(F.translate("text", SYMBOLS, ""))).cast("long").alias("n_symbols"),
@@ -120,7 +138,6 @@ def judge_quality(docs: DataFrame, labels: DataFrame, trusted_rejected: float =
     scores = stored(measured.select("doc_id", "m.*", "n_symbols", "n_dup_lines").withColumn(
         "base_failed", (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))),
         f"{folder}/scores")
-    bound = (scores.where("not base_failed").join(good.where("held"), "doc_id", "left_semi")
-             .agg(F.percentile_approx("score", trusted_rejected, 10_000)).first()[0])
-    passed = F.lit(True) if bound is None else F.col("score") >= F.lit(bound)
+    bound = least_step(scores.where("not base_failed").join(good.where("held"), "doc_id", "left_semi"), trusted_rejected)
+    passed = F.lit(True) if bound is None else score_step() >= F.lit(bound)
     return scores.withColumn("kept", ~F.col("base_failed") & passed)
