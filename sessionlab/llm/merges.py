@@ -22,7 +22,7 @@ from collections.abc import Callable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import chain
-from string import ascii_letters
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +32,10 @@ from tokenizers import Tokenizer
 
 KNOWN_AT_MOST = 250_000
 KNOWN_LENGTH = 64
-STOPS = ".,;:!?"
+LETTERS = ascii_letters + "".join(c for c in map(chr, range(0xC0, 0x100)) if c.isalpha())
+STOPS = punctuation.replace("'", "")
+PLACE_BITS = 32  # a queue entry is a rank and, below it, a place in the word
+ID_BITS = 24  # the key of a pair is its first id and, below it, its second
 
 
 class Known(dict):
@@ -69,15 +72,20 @@ class WordEncoder:
         self.normalize, self.cut = library.normalizer.normalize_str, library.pre_tokenizer.pre_tokenize_str
         if [w for w, _ in self.cut(self.normalize("a b\nc"))] != ["a", "b", "c"]:
             raise ValueError("only vocabularies without spaces are supported")
-        # Most pieces are a word of plain letters, perhaps with a stop; if the definition does no more to them
-        # than lower-case the letters and cut off the stop, they needn't pass through it.
-        self.simple = [w for w, _ in self.cut(self.normalize(ascii_letters + STOPS))] == [ascii_letters.lower(), STOPS]
+        # Most pieces are a word of plain letters, perhaps with stops behind; if the definition does no more to them
+        # than write each letter in its own way and cut off the stops, they needn't pass through it.
+        written = {c: "".join(w for w, _ in self.cut(self.normalize(c))) for c in LETTERS}
+        self.letters = str.maketrans(written)
+        plain = [w for w, _ in self.cut(self.normalize(LETTERS + STOPS))] == ["".join(written.values()), STOPS]
+        self.simple = re.compile(f"([{LETTERS}]*)([{re.escape(STOPS)}]*)" if plain else "()()").fullmatch
         self.ids: dict[str, int] = model["vocab"]
         self.end: str = model["end_of_word_suffix"] or ""
-        self.merges: dict[tuple[int, int], tuple[int, int]] = {}
+        self.ranks: dict[int, int] = {}
+        self.merged: list[int] = []
         for rank, pair in enumerate(model["merges"]):
             left, right = pair.split(" ") if isinstance(pair, str) else pair
-            self.merges.setdefault((self.ids[left], self.ids[right]), (rank, self.ids[left + right]))
+            self.ranks.setdefault(self.ids[left] << ID_BITS | self.ids[right], rank)
+            self.merged.append(self.ids[left + right])
         self.added = {t["content"]: t["id"] for t in parts["added_tokens"]}
         longest_first = sorted(map(re.escape, self.added), key=len, reverse=True)
         self.marks = re.compile("(" + "|".join(longest_first) + ")") if longest_first else None
@@ -85,30 +93,35 @@ class WordEncoder:
 
     def merge(self, word: str) -> tuple[int, ...]:
         """Ids of one word."""
-        merges = self.merges
+        rank_of, merged_by = self.ranks.get, self.merged
         symbols = [self.ids[s] for s in [*word[:-1], word[-1] + self.end] if s in self.ids]
         after = [*range(1, len(symbols)), -1]
         before = [-1, *range(len(symbols) - 1)]
-        queue = [(merges[pair][0], at, pair) for at, pair in enumerate(zip(symbols, symbols[1:])) if pair in merges]
+        queue = []
+        for at, right in enumerate(after[:-1]):
+            rank = rank_of(symbols[at] << ID_BITS | symbols[right])
+            if rank is not None:
+                queue.append(rank << PLACE_BITS | at)
         heapify(queue)
         while queue:
-            _, at, pair = heappop(queue)
+            entry = heappop(queue)
+            rank, at = entry >> PLACE_BITS, entry & ((1 << PLACE_BITS) - 1)
             follower = after[at]
-            if follower < 0 or (symbols[at], symbols[follower]) != pair:
+            if follower < 0 or rank_of(symbols[at] << ID_BITS | symbols[follower]) != rank:
                 continue  # stale
-            merged = symbols[at] = merges[pair][1]
+            merged = symbols[at] = merged_by[rank]
             symbols[follower] = -1
-            after[at], after[follower] = after[follower], -1
-            left, right = before[at], after[at]
+            left, right = before[at], after[follower]
+            after[at], after[follower] = right, -1
             if right >= 0:
                 before[right] = at
-                pair = merged, symbols[right]
-                if pair in merges:
-                    heappush(queue, (merges[pair][0], at, pair))
+                rank = rank_of(merged << ID_BITS | symbols[right])
+                if rank is not None:
+                    heappush(queue, rank << PLACE_BITS | at)
             if left >= 0:
-                pair = symbols[left], merged
-                if pair in merges:
-                    heappush(queue, (merges[pair][0], left, pair))
+                rank = rank_of(symbols[left] << ID_BITS | merged)
+                if rank is not None:
+                    heappush(queue, rank << PLACE_BITS | left)
         return tuple([s for s in symbols if s >= 0])
 
     def _word(self, word: str) -> tuple[int, ...]:
@@ -117,10 +130,12 @@ class WordEncoder:
 
     def _piece(self, piece: str) -> tuple[int, ...]:
         """Ids of a text without spaces."""
-        stem = piece.rstrip(STOPS)
-        if self.simple and stem.isascii() and stem.isalpha():
-            return self._word(stem.lower()) + (self._word(piece[len(stem):]) if len(stem) < len(piece) else ())
-        return tuple(i for word, _ in self.cut(self.normalize(piece)) for i in self._word(word)) if piece else ()
+        simple = self.simple(piece)
+        if simple:
+            letters, stops = simple.groups()
+            word = self._word(letters.translate(self.letters)) if letters else ()
+            return word + self._word(stops) if stops else word
+        return tuple(i for word, _ in self.cut(self.normalize(piece)) for i in self._word(word))
 
     def encode(self, text: str) -> array:
         """Ids of a text; the strings of special tokens become those tokens."""
