@@ -46,10 +46,13 @@ from sessionlab.operators.sessions import (
     DEFAULT_GAP_SECONDS,
     EPOCH,
     PREV_EPOCH,
+    RUN,
     SESSION_ID,
     hit_sequence,
+    in_runs,
     label_hits,
     label_seconds,
+    number_runs,
     second_counts,
 )
 from sessionlab.plans.report import PREVIEW_ROWS, SessionReport
@@ -251,18 +254,17 @@ def returning_session_hits(spark: SparkSession, folder: str,
 def hit_session_bounds(spark: SparkSession, folder: str) -> DataFrame:
     """Every hit with the first and last instant of its session.
 
-    The bounds are attached to each labelled second first, and hits join
-    their second, so one long session is spread over its seconds.
+    Hits are stored once with their run, a piece of a session within an hour.  The
+    bounds are found for the runs, which are few, and hits join their run.
     """
-    hits = client_hits(spark, folder, [CLIENT], url=False, instant=True)
-    seconds = second_counts(hits, [CLIENT], EPOCH,
-                            F.min("event_time").alias("_first"), F.max("event_time").alias("_last"))
-    labels = label_seconds(seconds, [CLIENT])
-    bounds = labels.groupBy(*SESSION_KEY).agg(F.min("_first").alias("beg_session"),
-                                              F.max("_last").alias("end_session"))
-    per_second = labels.select(CLIENT, EPOCH, SESSION_ID).join(bounds, list(SESSION_KEY))
-    return hits.join(per_second, [CLIENT, EPOCH]).select(
-        *LINE_ID, CLIENT, SESSION_ID, "beg_session", "end_session")
+    hits = in_runs(client_hits(spark, folder, [CLIENT], url=False, instant=True), [CLIENT])
+    hits = stored_in_run(spark, hits.select(*LINE_ID, CLIENT, RUN, EPOCH, "event_time"), "hit_session_bounds", "hits")
+    runs = number_runs(hits.groupBy(CLIENT, RUN).agg(
+        F.max(EPOCH).alias("end_time"), F.min("event_time").alias("_first"), F.max("event_time").alias("_last")), [CLIENT])
+    session = Window.partitionBy(*SESSION_KEY)
+    bounds = runs.select(*SESSION_KEY, RUN, F.min("_first").over(session).alias("beg_session"),
+                         F.max("_last").over(session).alias("end_session"))
+    return hits.join(bounds, [CLIENT, RUN]).select(*LINE_ID, CLIENT, SESSION_ID, "beg_session", "end_session")
 
 
 # ---- per-session measures -----------------------------------------------------------------
